@@ -41,33 +41,46 @@ def _groups(halflives: Sequence[float]) -> list[list[float]]:
 
 
 def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column, float]],
-                 partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
+                 partition_by: Sequence[str] = (), order_by: Sequence[str] = (),
+                 count_valid: tuple[str, Column] | None = None) -> DataFrame:
     """Add one column per ``(name, expr, halflife)``: the decayed sum of ``expr``.
 
     ``expr`` should be 0 (not null) where a row contributes nothing. Rows with
     equal position are ordered by ``order_by``; a row includes the rows before
-    it in that order and itself.
+    it in that order and itself. ``count_valid = (name, condition)`` also adds
+    the number of rows meeting the condition at or before each row, capped at
+    2 (enough to tell "no value", "one value" and "a deviation exists"); it is
+    exact from the first two qualifying positions of each key.
+
+    The windowed rows are checkpointed once per block size, because the block
+    totals are joined back to them.
     """
+    from tickforge.session import cut_lineage
+
     keys = list(partition_by)
     out = df
     if not keys:
         out = out.withColumn("_ewm_key", F.lit(0))
         keys = ["_ewm_key"]
+    tie = [position, *order_by]
     for gi, group in enumerate(_groups([h for _, _, h in specs])):
         block = float(math.ceil(MIN_RANGE * group[-1]))
         members = [(n, e, h) for n, e, h in specs if h in group]
         bcol, ocol = f"_blk{gi}", f"_off{gi}"
         out = (out.withColumn(bcol, F.floor(F.col(position) / F.lit(block)).cast("long"))
                   .withColumn(ocol, (F.col(position) - F.col(bcol) * F.lit(block)).cast("double")))
-        w = (Window.partitionBy(*keys, bcol).orderBy(position, *order_by)
+        w = (Window.partitionBy(*keys, bcol).orderBy(*tie)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        weighted = {}
         for name, expr, h in members:
             g = F.pow(F.lit(2.0), (F.col(ocol) - F.lit(block)) / F.lit(h))
-            weighted[name] = F.coalesce(expr.cast("double"), F.lit(0.0)) * g
-            out = out.withColumn(f"_g_{name}", g).withColumn(f"_run_{name}", F.sum(weighted[name]).over(w))
-        totals = out.groupBy(*keys, bcol).agg(
-            *[F.sum(weighted[name]).alias(f"_t_{name}") for name, _, _ in members])
+            out = (out.withColumn(f"_g_{name}", g)
+                   .withColumn(f"_e_{name}", F.coalesce(expr.cast("double"), F.lit(0.0)) * F.col(f"_g_{name}"))
+                   .withColumn(f"_run_{name}", F.sum(f"_e_{name}").over(w)))
+        counting = count_valid is not None and gi == 0
+        if counting:
+            out = out.withColumn("_cv", count_valid[1])
+        out = cut_lineage(out)
+        totals = out.groupBy(*keys, bcol).agg(*[F.sum(f"_e_{n}").alias(f"_t_{n}") for n, _, _ in members])
         prev1 = totals.select(*keys, (F.col(bcol) + 1).alias(bcol),
                               *[F.col(f"_t_{n}").alias(f"_c_{n}") for n, _, _ in members])
         prev2 = totals.select(*keys, (F.col(bcol) + 2).alias(bcol),
@@ -75,39 +88,30 @@ def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column
                                 for n, _, h in members])
         carry = prev1.unionByName(prev2).groupBy(*keys, bcol).agg(
             *[F.sum(f"_c_{n}").alias(f"_c_{n}") for n, _, _ in members])
-        out = out.join(carry, [*keys, bcol], "left")
+        out_joined = out.join(carry, [*keys, bcol], "left")
+        if counting:
+            order = F.struct(*[F.col(c) for c in tie])
+            p1 = out.groupBy(*keys).agg(F.min(F.when(F.col("_cv"), order)).alias("_p1"))
+            p2 = (out.join(p1, keys).groupBy(*keys)
+                  .agg(F.min(F.when(F.col("_cv") & (order > F.col("_p1")), order)).alias("_p2")))
+            out_joined = out_joined.join(p1.join(p2, keys), keys, "left").withColumn(
+                count_valid[0],
+                F.when(F.col("_p1").isNotNull() & (order >= F.col("_p1")), 1).otherwise(0)
+                + F.when(F.col("_p2").isNotNull() & (order >= F.col("_p2")), 1).otherwise(0)
+            ).drop("_p1", "_p2", "_cv")
+        out = out_joined
         for name, _, h in members:
             decay = F.pow(F.lit(2.0), -F.col(ocol) / F.lit(h))
             out = out.withColumn(
                 name, F.col(f"_run_{name}") / F.col(f"_g_{name}")
                 + decay * F.coalesce(F.col(f"_c_{name}"), F.lit(0.0)))
-            out = out.drop(f"_g_{name}", f"_run_{name}", f"_c_{name}")
+            out = out.drop(f"_g_{name}", f"_e_{name}", f"_run_{name}", f"_c_{name}")
         out = out.drop(bcol, ocol)
     if "_ewm_key" in out.columns:
         out = out.drop("_ewm_key")
     return out
 
 
-def valid_count_capped(df: DataFrame, position: str, valid: Column, partition_by: Sequence[str] = (),
-                       name: str = "_nvalid", order_by: Sequence[str] = ()) -> DataFrame:
-    """Number of valid rows at or before each row, capped at 2.
-
-    It is exact from the first two valid positions of each key, two small
-    aggregates, so it needs no running count over a whole series.
-    """
-    keys = list(partition_by)
-    tmp = df.withColumn("_v", valid).withColumn("_one", F.lit(0))
-    jk = keys or ["_one"]
-    tie = F.struct(F.col(position), *[F.col(c) for c in order_by])
-    p1 = tmp.groupBy(*jk).agg(F.min(F.when(F.col("_v"), tie)).alias("_p1"))
-    tmp = tmp.join(p1, jk, "left")
-    p2 = tmp.groupBy(*jk).agg(F.min(F.when(F.col("_v") & (tie > F.col("_p1")), tie)).alias("_p2"))
-    tmp = tmp.join(p2, jk, "left")
-    count = (F.when(F.col("_p1").isNotNull() & (tie >= F.col("_p1")), 1).otherwise(0)
-             + F.when(F.col("_p2").isNotNull() & (tie >= F.col("_p2")), 1).otherwise(0))
-    return tmp.withColumn(name, count).drop("_v", "_one", "_p1", "_p2")
-
-
 def halflife_from(com: float | None = None, span: float | None = None,
                   halflife: float | None = None, alpha: float | None = None) -> float:
     """Half-life in rows for exactly one of the usual decay parameters.
@@ -155,12 +159,12 @@ def ewm_mean_std(df: DataFrame, value: str, position: str, halflife: float, pref
     if with_std:
         specs += [(f"_{prefix}_s2", F.coalesce(x * x, F.lit(0.0)), halflife),
                   (f"_{prefix}_sw", v, halflife / 2.0)]
-    out = decayed_sums(df, position, specs, partition_by, order_by)
+    out = decayed_sums(df, position, specs, partition_by, order_by,
+                       count_valid=(f"_{prefix}_n", x.isNotNull()) if with_std else None)
     s0, s1 = F.col(f"_{prefix}_s0"), F.col(f"_{prefix}_s1")
     mean = F.when(s0 > 0, s1 / s0)
     out = out.withColumn(f"{prefix}_mean", mean)
     if with_std:
-        out = valid_count_capped(out, position, x.isNotNull(), partition_by, f"_{prefix}_n", order_by)
         s2, sw = F.col(f"_{prefix}_s2"), F.col(f"_{prefix}_sw")
         den = s0 * s0 - sw
         var = (s2 / s0 - F.col(f"{prefix}_mean") * F.col(f"{prefix}_mean")) * (s0 * s0) / den
@@ -179,8 +183,7 @@ def ewm_corr(df: DataFrame, x: str, y: str, position: str, halflife: float, name
     p = f"_{name}"
     specs = [(f"{p}_w", v, halflife), (f"{p}_x", xs, halflife), (f"{p}_y", ys, halflife),
              (f"{p}_xx", xs * xs, halflife), (f"{p}_yy", ys * ys, halflife), (f"{p}_xy", xs * ys, halflife)]
-    out = decayed_sums(df, position, specs, partition_by, order_by)
-    out = valid_count_capped(out, position, both, partition_by, f"{p}_n", order_by)
+    out = decayed_sums(df, position, specs, partition_by, order_by, count_valid=(f"{p}_n", both))
     w = F.col(f"{p}_w")
     mx, my = F.col(f"{p}_x") / w, F.col(f"{p}_y") / w
     cov = F.col(f"{p}_xy") / w - mx * my

@@ -12,27 +12,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def group_offsets(df: DataFrame, group_col: str) -> DataFrame:
+    """Rows before each group value in sorted order, as a small local table.
+
+    The per-group counts (one row per distinct value, such as one per trading
+    day) are gathered on the driver, summed in order and returned as a local
+    relation that joins back by broadcast.
+    """
+    counts = sorted(df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n")).collect(),
+                    key=lambda r: (r[0] is not None, r[0]))
+    rows, total = [], 0
+    for value, n in counts:
+        rows.append((value, total))
+        total += n
+    field = df.schema[group_col]
+    schema = T.StructType([T.StructField(group_col, field.dataType), T.StructField("_offset", T.LongType())])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def global_sequence(df: DataFrame, group_col: str, order_within: Sequence[str | Column],
                     name: str = "seq") -> DataFrame:
     """Add a 0-based position in ``(group_col, *order_within)`` order.
 
     ``group_col`` must split the rows into groups small enough for one task
-    each (trade dates do). The offsets table holds one row per distinct group
-    value; Spark's adaptive join broadcasts it only when its measured size is
-    below the broadcast threshold and shuffles otherwise.
+    each (trade dates do): a row number runs inside each group and adds the
+    group's offset.
     """
-    counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group_col, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    offsets = group_offsets(df, group_col)
     within = Window.partitionBy(group_col).orderBy(*_cols(order_within))
     numbered = df.withColumn("_rn", F.row_number().over(within) - 1)
-    return (numbered.join(offsets, group_col)
+    return (numbered.join(F.broadcast(offsets), group_col)
             .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
             .drop("_offset", "_rn"))
 

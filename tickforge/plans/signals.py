@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.compare import greater, indicator
-from tickforge.operators.ewm import decayed_sums, valid_count_capped
+from tickforge.operators.ewm import decayed_sums
 from tickforge.operators.frames import drop_halo, with_halo
 from tickforge.operators.ordinal import global_sequence, position_in_group
 from tickforge.plans.returns import daily_returns
@@ -58,8 +58,7 @@ def ewm_features(df: DataFrame, value: str, position: str, partition_by: list[st
     for tag, h in (("fast", fast), ("slow", slow)):
         specs += [(f"_{tag}_s0", v, h), (f"_{tag}_s1", x0, h), (f"_{tag}_s2", x0 * x0, h),
                   (f"_{tag}_sw", v, h / 2.0)]
-    out = decayed_sums(df, position, specs, partition_by)
-    out = valid_count_capped(out, position, x.isNotNull(), partition_by, "_nvalid")
+    out = decayed_sums(df, position, specs, partition_by, count_valid=("_nvalid", x.isNotNull()))
     for tag in ("fast", "slow"):
         s0, s1, s2, sw = (F.col(f"_{tag}_{s}") for s in ("s0", "s1", "s2", "sw"))
         mean = F.when(s0 > 0, s1 / s0)

@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -55,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a named output table in the shared folder."""
     return f"{shared_dir(spark)}/tables/{name}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    Used where a result is joined back to aggregates of itself, so the logical
+    plan does not double at each step, and so a lost executor recomputes from
+    the checkpoint rather than from the source files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
