@@ -58,3 +58,56 @@ def position_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     """0-based row position within each group."""
     w = Window.partitionBy(*partition_by).orderBy(*_cols(order_by))
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+
+
+def _range_sorted(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column]) -> DataFrame:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*[F.col(c) for c in group_cols], *_cols(order_cols)]
+    return df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
+
+
+def rank_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+                  name: str = "rank") -> DataFrame:
+    """1-based row number within each group, safe when one group holds much of the data.
+
+    Rows are range-partitioned on ``(group, order)``, so a hot group spreads
+    over several partitions. Rows are numbered inside each (partition, group)
+    piece and shifted by the sizes of the group's pieces in earlier
+    partitions, taken from a table with one row per piece.
+    """
+    ranged = _range_sorted(df, group_cols, order_cols)
+    piece = ["_pid", *group_cols]
+    numbered = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*piece).orderBy(*_cols(order_cols))))
+    sizes = numbered.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*piece, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (numbered.join(offsets, piece)
+            .withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
+            .drop("_pid", "_rn", "_off"))
+
+
+def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                      value_cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """The previous row's ``value_cols`` within each group in ``order_cols`` order.
+
+    Like ``lag`` over ``Window.partitionBy(group)``, but a hot group is split
+    over range partitions; a piece's first row takes its predecessor from the
+    last row of the group's piece in an earlier partition.
+    """
+    ranged = _range_sorted(df, group_cols, order_cols)
+    piece = ["_pid", *group_cols]
+    w = Window.partitionBy(*piece).orderBy(*[F.col(c) for c in order_cols])
+    out = ranged.withColumn("_rn", F.row_number().over(w))
+    for c in value_cols:
+        out = out.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    order = F.struct(*[F.col(c) for c in order_cols])
+    last = F.max_by(F.struct(*[F.col(c) for c in value_cols]), order)
+    tails = out.groupBy(*piece).agg(last.alias("_last"))
+    prior = Window.partitionBy(*group_cols).orderBy("_pid")
+    carried = tails.select(*piece, F.lag("_last").over(prior).alias("_carry"))
+    out = out.join(carried, piece, "left")
+    for c in value_cols:
+        out = out.withColumn(f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}"))
+                             .otherwise(F.col(f"{prefix}{c}")))
+    return out.drop("_pid", "_rn", "_carry")
