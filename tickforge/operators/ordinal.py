@@ -111,3 +111,31 @@ def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}"))
                              .otherwise(F.col(f"{prefix}{c}")))
     return out.drop("_pid", "_rn", "_carry")
+
+
+def cumulative_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                    value_cols: Sequence[str], prefix: str = "cum_") -> DataFrame:
+    """Running sums of ``value_cols`` in ``order_cols`` order within each group (whole table if none).
+
+    As in :func:`rank_in_group`, rows are range-partitioned so a long series
+    is summed by many tasks; each piece adds the totals of the group's pieces
+    in earlier partitions.
+    """
+    groups = list(group_cols) or ["_all"]
+    src = df if group_cols else df.withColumn("_all", F.lit(0))
+    ranged = _range_sorted(src, groups, order_cols)
+    piece = ["_pid", *groups]
+    w = (Window.partitionBy(*piece).orderBy(*[F.col(c) for c in order_cols])
+         .rowsBetween(Window.unboundedPreceding, 0))
+    out = ranged
+    for c in value_cols:
+        out = out.withColumn(f"{prefix}{c}", F.sum(c).over(w))
+    totals = out.groupBy(*piece).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*piece, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                      for c in value_cols])
+    out = out.join(offsets, piece)
+    for c in value_cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") + F.col(f"_o_{c}")).drop(f"_o_{c}")
+    out = out.drop("_pid")
+    return out.drop("_all") if not group_cols else out
