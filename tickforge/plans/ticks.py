@@ -452,3 +452,72 @@ def sampling_steps(bars: DataFrame, trades: DataFrame) -> DataFrame:
 
 def sampling_step_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return sampling_steps(load_bars(spark, root), clean_trades(spark, root))
+
+
+# ---------------------------------------------------------------- exchange session
+
+def local_session(trades: DataFrame, listings: DataFrame, holidays: DataFrame,
+                  zone: str = SESSION_ZONE, open_at: str = "09:30", close_at: str = "16:00",
+                  default_exchange: str = "EXA") -> DataFrame:
+    """Trades in the regular session of their listing's exchange, with local wall-clock time.
+
+    The session is ``[open_at, close_at)`` local time, ending at the early
+    close on early-close days, on weekdays the exchange is not closed. The
+    holiday table holds one row per exchange and day, so it joins by
+    broadcast when small.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("trade_ts").cast("timestamp_ntz"))
+    t = (trades.withColumn("local_ts", local).withColumn("_ld", F.to_date("local_ts"))
+         .join(listings.select("symbol", "exchange"), "symbol", "left")
+         .withColumn("exchange", F.coalesce("exchange", F.lit(default_exchange))))
+    cal = holidays.select("exchange", F.col("holiday_date").alias("_ld"), "session",
+                          F.coalesce("early_close_local", F.lit("13:00")).alias("_early"))
+    closed = cal.filter(F.col("session") == "closed").select("exchange", "_ld")
+    early = cal.filter(F.col("session") == "early_close").select("exchange", "_ld", "_early").dropDuplicates(
+        ["exchange", "_ld"])
+    t = t.join(closed, ["exchange", "_ld"], "left_anti").join(early, ["exchange", "_ld"], "left")
+    tod = F.date_format("local_ts", "HH:mm:ss.SSSSSS")
+    end = F.concat(F.coalesce(F.col("_early"), F.lit(close_at)), F.lit(":00"))
+    keep = (F.weekday("_ld") < 5) & (tod >= F.lit(f"{open_at}:00")) & (tod < end)
+    return t.filter(keep).drop("_ld", "_early", "exchange")
+
+
+def regular_session_filter(spark: SparkSession, root: str) -> DataFrame:
+    return local_session(clean_trades(spark, root), read_table(spark, root, "listings"),
+                         read_table(spark, root, "market_holidays")).select(
+        "trade_id", "symbol", "local_ts", "price", "size")
+
+
+REGULAR_SESSION_FILTER_SQL = f"""WITH t AS ({TRADE_CORRECTIONS_MERGE_SQL}),
+l AS (SELECT t.*, timezone('America/New_York', t.trade_ts) AS local_ts, coalesce(li.exchange, 'EXA') AS exchange
+      FROM t LEFT JOIN listings li USING (symbol))
+SELECT trade_id, symbol, local_ts, price, size FROM l
+WHERE isodow(CAST(local_ts AS DATE)) <= 5
+  AND NOT EXISTS (SELECT 1 FROM market_holidays h WHERE h.exchange = l.exchange
+                  AND h.holiday_date = CAST(local_ts AS DATE) AND h.session = 'closed')
+  AND strftime(local_ts, '%H:%M:%S.%f') >= '09:30:00'
+  AND strftime(local_ts, '%H:%M:%S.%f') < coalesce((SELECT any_value(coalesce(early_close_local, '13:00')) FROM market_holidays h
+      WHERE h.exchange = l.exchange AND h.holiday_date = CAST(local_ts AS DATE) AND h.session = 'early_close'), '16:00') || ':00'"""
+
+
+def liquidity_report(session_trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per symbol and local day: trades, volume, VWAP, quoted and effective spread, buy share."""
+    ok = session_trades.filter(F.col("price").isNotNull() & (F.col("size") > 0))
+    q = quote_asof(ok.select("trade_id", "symbol", "trade_ts", "price", "size"), quotes)
+    rows = ok.select("trade_id", "local_ts").join(q, "trade_id")
+    bid, ask, p, s = F.col("bid"), F.col("ask"), F.col("price"), F.col("size")
+    valid = (bid > 0) & ask.isNotNull() & (bid <= ask)
+    mid = (bid + ask) / 2
+    agg = rows.groupBy("symbol", F.to_date("local_ts").alias("local_date")).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(s).cast("long").alias("volume"),
+        (F.sum(p * s) / F.sum(s)).alias("vwap"),
+        F.avg(F.when(valid, (ask - bid) / mid * 10000)).alias("quoted_bps"),
+        F.avg(F.when(valid, 2 * F.abs(p - mid) / mid * 10000)).alias("effective_bps"),
+        (F.sum(F.when(F.col("side") == "buy", s).otherwise(0)) / F.sum(s)).alias("buy_share"))
+    return agg
+
+
+def tick_liquidity_report(spark: SparkSession, root: str) -> DataFrame:
+    session = local_session(clean_trades(spark, root), read_table(spark, root, "listings"),
+                            read_table(spark, root, "market_holidays"))
+    return liquidity_report(session, _quotes(spark, root))
