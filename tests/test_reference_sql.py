@@ -1,0 +1,97 @@
+"""Each query against its DuckDB reference SQL, written from the query's definition."""
+
+import pytest
+
+from tests.helpers import assert_same, data_root, run_sql
+from tickforge.plans import (bars, evaluation, finance, market, quality, reference, returns, signals,
+                             ticks)
+
+KEYS = ["symbol", "trade_date", "q", "lag", "list", "bin", "trade_day", "venue", "quote_id", "trade_id",
+        "keep", "weekday", "month_of_year", "month", "exchange", "cal_date", "o_orderkey", "sector_a",
+        "sector_b", "condition", "change", "bar_start", "source_file", "line_no", "landed_at", "sector",
+        "week_end", "snap_ts", "crossover_signal", "target"]
+
+CASES = [
+    (bars, "eod_file_consolidation", bars.EOD_FILE_CONSOLIDATION_SQL),
+    (bars, "price_line_quarantine", bars.PRICE_LINE_QUARANTINE_SQL),
+    (bars, "bars_correction_patch", bars.BARS_CORRECTION_PATCH_SQL),
+    (returns, "daily_returns", returns.DAILY_RETURNS_SQL),
+    (signals, "signal_features_as_written", signals.SIGNAL_FEATURES_AS_WRITTEN_SQL),
+    (signals, "signal_features_by_symbol", signals.SIGNAL_FEATURES_BY_SYMBOL_SQL),
+    (signals, "latest_buy_signals", signals.LATEST_BUY_SIGNALS_SQL),
+    (market, "daily_market_breadth", market.DAILY_MARKET_BREADTH_SQL),
+    (market, "weekday_return_profile", market.WEEKDAY_RETURN_PROFILE_SQL),
+    (market, "return_moments_by_symbol", market.RETURN_MOMENTS_BY_SYMBOL_SQL),
+    (market, "exact_return_quantiles", market.EXACT_RETURN_QUANTILES_SQL),
+    (market, "first_last_valid_close", market.FIRST_LAST_VALID_CLOSE_SQL),
+    (market, "return_autocorrelation", market.RETURN_AUTOCORRELATION_SQL),
+    (market, "cross_section_return_rank", market.CROSS_SECTION_RETURN_RANK_SQL),
+    (market, "group_demeaned_returns", market.GROUP_DEMEANED_RETURNS_SQL),
+    (market, "top_movers_by_day", market.TOP_MOVERS_BY_DAY_SQL),
+    (market, "return_winsorize", market.RETURN_WINSORIZE_SQL),
+    (market, "drawdown_by_symbol", market.DRAWDOWN_BY_SYMBOL_SQL),
+    (market, "forward_window_returns", market.FORWARD_WINDOW_RETURNS_SQL),
+    (market, "weighted_moving_averages", market.WEIGHTED_MOVING_AVERAGES_SQL),
+    (market, "expanding_return_stats", market.EXPANDING_RETURN_STATS_SQL),
+    (market, "rolling_beta_to_index", market.ROLLING_BETA_TO_INDEX_SQL),
+    (market, "ewm_stats_by_symbol", market.EWM_STATS_BY_SYMBOL_SQL),
+    (ticks, "trade_corrections_merge", ticks.TRADE_CORRECTIONS_MERGE_SQL),
+    (ticks, "tick_dedupe", ticks.TICK_DEDUPE_SQL),
+    (ticks, "minute_trade_bars", ticks.MINUTE_TRADE_BARS_SQL),
+    (ticks, "venue_share_counts", ticks.VENUE_SHARE_COUNTS_SQL),
+    (ticks, "trade_condition_explode", ticks.TRADE_CONDITION_EXPLODE_SQL),
+    (ticks, "stratified_tick_sample", ticks.STRATIFIED_TICK_SAMPLE_SQL),
+    (ticks, "quote_spread_metrics", ticks.QUOTE_SPREAD_METRICS_SQL),
+    (ticks, "trade_quote_asof", ticks.TRADE_QUOTE_ASOF_SQL),
+    (ticks, "quote_snapshot_grid", ticks.QUOTE_SNAPSHOT_GRID_SQL),
+    (ticks, "tick_rolling_volume", ticks.TICK_ROLLING_VOLUME_SQL),
+    (ticks, "tick_time_decay_average", ticks.TICK_TIME_DECAY_AVERAGE_SQL),
+    (ticks, "regular_session_filter", ticks.REGULAR_SESSION_FILTER_SQL),
+    (reference, "sector_recode", reference.SECTOR_RECODE_SQL),
+    (reference, "security_type_dummies", reference.SECURITY_TYPE_DUMMIES_SQL),
+    (reference, "bars_listing_join", reference.BARS_LISTING_JOIN_SQL),
+    (reference, "unlisted_and_silent_symbols", reference.UNLISTED_AND_SILENT_SYMBOLS_SQL),
+    (reference, "bars_outside_listing_life", reference.BARS_OUTSIDE_LISTING_LIFE_SQL),
+    (reference, "stock_screen_expression", reference.STOCK_SCREEN_EXPRESSION_SQL),
+    (reference, "trading_calendar_spine", reference.TRADING_CALENDAR_SPINE_SQL),
+    (reference, "month_end_rebalance_dates", reference.MONTH_END_REBALANCE_DATES_SQL),
+    (reference, "symbol_day_grid", reference.SYMBOL_DAY_GRID_SQL),
+    (reference, "close_gap_fill", reference.CLOSE_GAP_FILL_SQL),
+    (reference, "pair_close_ordered_merge", reference.PAIR_CLOSE_ORDERED_MERGE_SQL),
+    (quality, "weekly_bars_resample", quality.WEEKLY_BARS_RESAMPLE_SQL),
+    (quality, "listing_set_changes", quality.LISTING_SET_CHANGES_SQL),
+    (quality, "active_symbol_filter", quality.ACTIVE_SYMBOL_FILTER_SQL),
+    (quality, "return_histogram", quality.RETURN_HISTOGRAM_SQL),
+    (quality, "sector_month_pivot", quality.SECTOR_MONTH_PIVOT_SQL),
+    (quality, "sector_return_correlation", quality.SECTOR_RETURN_CORRELATION_SQL),
+    (finance, "order_loan_schedule", finance.ORDER_LOAN_SCHEDULE_SQL),
+]
+
+SCALES = {"signal_features_as_written": "sf0.01", "signal_features_by_symbol": "sf0.01",
+          "trade_quote_asof": "sf0.01", "eod_file_consolidation": "sf0.01", "daily_returns": "sf0.01"}
+
+
+@pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_sql(spark, module, name, sql):
+    root = data_root(SCALES.get(name, "sf0.001"))
+    actual = getattr(module, name)(spark, root).toPandas()
+    expected = run_sql(root, sql)
+    key = [c for c in expected.columns if c in KEYS]
+    assert_same(actual, expected, key, rel=1e-7, abs_=1e-9)
+
+
+def test_cash_flow_npv_matches_sql(spark):
+    root = data_root("sf0.001")
+    actual = finance.order_cash_flow_measures(spark, root).toPandas()
+    expected = run_sql(root, finance.ORDER_CASH_FLOW_NPV_SQL)
+    assert_same(actual, expected, ["o_custkey"], rel=1e-9, abs_=1e-6, columns=["o_custkey", "months", "npv"])
+
+
+def test_queries_run_on_odd_tables(spark):
+    """Tables with nulls, repeated rows and repeated keys go through the core chain."""
+    odd = data_root("odd")
+    for module, name, sql in CASES[:8]:
+        actual = getattr(module, name)(spark, odd).toPandas()
+        expected = run_sql(odd, sql)
+        key = [c for c in expected.columns if c in KEYS]
+        assert_same(actual, expected, key, rel=1e-7, abs_=1e-9)
