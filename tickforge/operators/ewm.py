@@ -52,7 +52,7 @@ def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column
     2 (enough to tell "no value", "one value" and "a deviation exists"); it is
     exact from the first two qualifying positions of each key.
 
-    The windowed rows are checkpointed once per block size, because the block
+    The windowed rows are materialised once per block size, because the block
     totals are joined back to them.
     """
     from tickforge.session import cut_lineage
@@ -63,23 +63,23 @@ def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column
         out = out.withColumn("_ewm_key", F.lit(0))
         keys = ["_ewm_key"]
     tie = [position, *order_by]
+    base_cols = out.columns
     for gi, group in enumerate(_groups([h for _, _, h in specs])):
         block = float(math.ceil(MIN_RANGE * group[-1]))
         members = [(n, e, h) for n, e, h in specs if h in group]
         bcol, ocol = f"_blk{gi}", f"_off{gi}"
-        out = (out.withColumn(bcol, F.floor(F.col(position) / F.lit(block)).cast("long"))
-                  .withColumn(ocol, (F.col(position) - F.col(bcol) * F.lit(block)).cast("double")))
+        blk = F.floor(F.col(position) / F.lit(block)).cast("long")
+        out = out.select("*", blk.alias(bcol))
+        out = out.select("*", (F.col(position) - F.col(bcol) * F.lit(block)).cast("double").alias(ocol))
+        counting = count_valid is not None and gi == 0
+        extra = [count_valid[1].alias("_cv")] if counting else []
+        out = out.select("*", *extra, *[
+            (F.coalesce(e.cast("double"), F.lit(0.0))
+             * F.pow(F.lit(2.0), (F.col(ocol) - F.lit(block)) / F.lit(h))).alias(f"_e_{n}")
+            for n, e, h in members])
         w = (Window.partitionBy(*keys, bcol).orderBy(*tie)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        for name, expr, h in members:
-            g = F.pow(F.lit(2.0), (F.col(ocol) - F.lit(block)) / F.lit(h))
-            out = (out.withColumn(f"_g_{name}", g)
-                   .withColumn(f"_e_{name}", F.coalesce(expr.cast("double"), F.lit(0.0)) * F.col(f"_g_{name}"))
-                   .withColumn(f"_run_{name}", F.sum(f"_e_{name}").over(w)))
-        counting = count_valid is not None and gi == 0
-        if counting:
-            out = out.withColumn("_cv", count_valid[1])
-        out = cut_lineage(out)
+        out = cut_lineage(out.select("*", *[F.sum(f"_e_{n}").over(w).alias(f"_run_{n}") for n, _, _ in members]))
         totals = out.groupBy(*keys, bcol).agg(*[F.sum(f"_e_{n}").alias(f"_t_{n}") for n, _, _ in members])
         prev1 = totals.select(*keys, (F.col(bcol) + 1).alias(bcol),
                               *[F.col(f"_t_{n}").alias(f"_c_{n}") for n, _, _ in members])
@@ -88,25 +88,26 @@ def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column
                                 for n, _, h in members])
         carry = prev1.unionByName(prev2).groupBy(*keys, bcol).agg(
             *[F.sum(f"_c_{n}").alias(f"_c_{n}") for n, _, _ in members])
-        out_joined = out.join(carry, [*keys, bcol], "left")
+        joined = out.join(carry, [*keys, bcol], "left")
         if counting:
             order = F.struct(*[F.col(c) for c in tie])
             p1 = out.groupBy(*keys).agg(F.min(F.when(F.col("_cv"), order)).alias("_p1"))
             p2 = (out.join(p1, keys).groupBy(*keys)
                   .agg(F.min(F.when(F.col("_cv") & (order > F.col("_p1")), order)).alias("_p2")))
-            out_joined = out_joined.join(p1.join(p2, keys), keys, "left").withColumn(
-                count_valid[0],
-                F.when(F.col("_p1").isNotNull() & (order >= F.col("_p1")), 1).otherwise(0)
-                + F.when(F.col("_p2").isNotNull() & (order >= F.col("_p2")), 1).otherwise(0)
-            ).drop("_p1", "_p2", "_cv")
-        out = out_joined
+            joined = joined.join(p1.join(p2, keys), keys, "left")
+            count_col = (F.when(F.col("_p1").isNotNull() & (order >= F.col("_p1")), 1).otherwise(0)
+                         + F.when(F.col("_p2").isNotNull() & (order >= F.col("_p2")), 1).otherwise(0))
+        values = []
         for name, _, h in members:
+            g_row = F.pow(F.lit(2.0), (F.col(ocol) - F.lit(block)) / F.lit(h))
             decay = F.pow(F.lit(2.0), -F.col(ocol) / F.lit(h))
-            out = out.withColumn(
-                name, F.col(f"_run_{name}") / F.col(f"_g_{name}")
-                + decay * F.coalesce(F.col(f"_c_{name}"), F.lit(0.0)))
-            out = out.drop(f"_g_{name}", f"_e_{name}", f"_run_{name}", f"_c_{name}")
-        out = out.drop(bcol, ocol)
+            values.append((F.col(f"_run_{name}") / g_row + decay * F.coalesce(F.col(f"_c_{name}"), F.lit(0.0)))
+                          .alias(name))
+        if counting:
+            values.append(count_col.alias(count_valid[0]))
+        keep = [c for c in base_cols if c not in {n for n, _, _ in members}]
+        out = joined.select(*keep, *values)
+        base_cols = out.columns
     if "_ewm_key" in out.columns:
         out = out.drop("_ewm_key")
     return out

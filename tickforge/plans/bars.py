@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.functions.parsing import is_bad_number, parse_iso_date, parse_number
+from tickforge.functions.parsing import DATE_PATTERN, INTEGER_PATTERN, MISSING_TOKENS, NUMBER_PATTERN
 from tickforge.session import table_path
 from tickforge.sources.tables import read_price_lines
 
@@ -30,22 +30,37 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     after trimming), ``date`` (not ``yyyy-MM-dd``), ``number`` (a price or
     volume that is neither a missing token nor a number; volume must be an
     integer). Ticker text is kept as is after trimming, so ``NA`` is a ticker.
+    Each field is cleaned once (trim, thousands separators removed) before the
+    checks and the cast, and each check runs once per line.
     """
-    sym = F.trim(F.col("symbol"))
-    parsed_date = parse_iso_date(F.col("trade_date"))
-    bad_number = is_bad_number(F.col("volume"), integer=True)
-    for field in PRICE_FIELDS:
-        bad_number = bad_number | is_bad_number(F.col(field))
+    fields = [*PRICE_FIELDS, "volume"]
+    staged = lines.filter(~is_header(F.col("symbol"))).select(
+        "source_file", "line_no", "landed_at", F.col("symbol").alias("raw_symbol"),
+        F.col("trade_date").alias("raw_trade_date"), F.trim(F.col("symbol")).alias("symbol"),
+        F.trim(F.col("trade_date")).alias("_date"),
+        *[F.translate(F.trim(F.col(f)), ",", "").alias(f"_t_{f}") for f in fields])
+    checked = staged.select(
+        "*", F.when(F.col("_date").rlike(DATE_PATTERN),
+                    F.try_to_timestamp(F.col("_date"), F.lit("yyyy-MM-dd")).cast("date")).alias("trade_date"),
+        *[(F.col(f"_t_{f}").isNull() | F.lower(F.col(f"_t_{f}")).isin(*MISSING_TOKENS)).alias(f"_miss_{f}")
+          for f in fields],
+        *[F.col(f"_t_{f}").rlike(INTEGER_PATTERN if f == "volume" else NUMBER_PATTERN).alias(f"_num_{f}")
+          for f in fields])
+    bad_number = None
+    for f in fields:
+        bad = ~F.col(f"_miss_{f}") & ~F.col(f"_num_{f}")
+        bad_number = bad if bad_number is None else bad_number | bad
+    sym = F.col("symbol")
     reason = (F.when(sym.isNull() | (sym == ""), F.lit("symbol"))
-              .when(parsed_date.isNull(), F.lit("date"))
+              .when(F.col("trade_date").isNull(), F.lit("date"))
               .when(bad_number, F.lit("number")))
-    return (lines.filter(~is_header(F.col("symbol")))
-            .select("source_file", "line_no", "landed_at",
-                    F.col("symbol").alias("raw_symbol"), F.col("trade_date").alias("raw_trade_date"),
-                    sym.alias("symbol"), parsed_date.alias("trade_date"),
-                    *[parse_number(F.col(f)).alias(f) for f in PRICE_FIELDS],
-                    parse_number(F.col("volume"), integer=True).alias("volume"),
-                    reason.alias("reason")))
+    values = [F.when(~F.col(f"_miss_{f}") & F.col(f"_num_{f}"),
+                     F.col(f"_t_{f}").try_cast("long" if f == "volume" else "double")).alias(f) for f in fields]
+    row = F.struct(*[F.col(c) for c in ("source_file", "line_no", "landed_at", "raw_symbol", "raw_trade_date",
+                                        "symbol", "trade_date")], *values, reason.alias("reason"))
+    # One generated row per line: a later filter on ``reason`` then reads the computed
+    # columns instead of being pushed down and re-evaluating every check.
+    return checked.select(F.inline(F.array(row)))
 
 
 def accepted_lines(validated: DataFrame) -> DataFrame:

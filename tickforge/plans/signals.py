@@ -22,6 +22,7 @@ from tickforge.operators.ewm import decayed_sums
 from tickforge.operators.frames import drop_halo, with_halo
 from tickforge.operators.ordinal import global_sequence, position_in_group
 from tickforge.plans.returns import daily_returns
+from tickforge.session import cut_lineage
 
 CONTINUOUS = ["fast_close", "slow_close", "fast_vol", "slow_vol", "bollinger_mid_band",
               "bollinger_std", "bollinger_upper_band", "bollinger_lower_band"]
@@ -99,8 +100,12 @@ def band_and_signal_columns(df: DataFrame, window_keys: list[str], order_col: st
 def signal_features_from_returns(returns: DataFrame, preset: str = "as_written",
                                  fast_halflife: float = 1.0, slow_halflife: float = 10.0,
                                  band_window: int = 20) -> DataFrame:
-    """The 17 features for ``preset`` ``as_written`` or ``by_symbol``."""
-    seqd = with_sequence(returns)
+    """The 17 features for ``preset`` ``as_written`` or ``by_symbol``.
+
+    The returns are checkpointed first: the sequence numbering and the block
+    sums both read them, and they are the natural restart point of the job.
+    """
+    seqd = with_sequence(cut_lineage(returns))
     if preset == "as_written":
         feats = ewm_features(seqd, "daily_return", "seq", [], fast_halflife, slow_halflife)
         haloed = with_halo(feats, "seq", CHUNK_ROWS, band_window)

@@ -59,11 +59,17 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+    """Materialise ``df`` as a Parquet table in the shared folder and continue from it.
 
     Used where a result is joined back to aggregates of itself, so the logical
-    plan does not double at each step, and so a lost executor recomputes from
-    the checkpoint rather than from the source files.
+    plan does not double at each step, and as a restart point: a lost
+    executor re-reads the table instead of recomputing from the source files.
+    The table is written once (a reliable RDD checkpoint would compute its
+    input twice) under ``<shared dir>/stages/<random id>``.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
