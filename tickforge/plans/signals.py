@@ -102,8 +102,9 @@ def signal_features_from_returns(returns: DataFrame, preset: str = "as_written",
                                  band_window: int = 20) -> DataFrame:
     """The 17 features for ``preset`` ``as_written`` or ``by_symbol``.
 
-    The returns are checkpointed first: the sequence numbering and the block
-    sums both read them, and they are the natural restart point of the job.
+    The returns and the finished features are written as stage tables: the
+    sequence numbering and the block sums both read the returns, and every
+    model step (scaling, split, fit, scoring) reads the features.
     """
     seqd = with_sequence(cut_lineage(returns))
     if preset == "as_written":
@@ -118,7 +119,7 @@ def signal_features_from_returns(returns: DataFrame, preset: str = "as_written",
         columns = BY_SYMBOL_COLUMNS
     else:
         raise ValueError(f"unknown preset {preset!r}")
-    return out.na.drop(subset=["daily_return", *CONTINUOUS, *SIGNALS]).select(*columns)
+    return cut_lineage(out.na.drop(subset=["daily_return", *CONTINUOUS, *SIGNALS]).select(*columns))
 
 
 def signal_features_as_written(spark: SparkSession, root: str) -> DataFrame:
