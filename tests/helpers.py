@@ -89,5 +89,5 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str],
     for ra, re_ in zip(a, e):
         for c, x, y in zip(columns, ra, re_):
             if not _close(x, y, rel, abs_):
-                bad.append((c, x, y, ra[:len(key)] if False else tuple(ra[i] for i in ki)))
+                bad.append((c, x, y, tuple(ra[i] for i in ki)))
     assert not bad, f"{len(bad)} differing cells, first: {bad[:5]}"
