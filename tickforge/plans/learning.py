@@ -340,7 +340,10 @@ def agreement(pairs: DataFrame, a: str, b: str) -> DataFrame:
     for x, y, c in cells:
         ra[x] = ra.get(x, 0) + c
         rb[y] = rb.get(y, 0) + c
-    comb = lambda v: v * (v - 1) / 2.0
+
+    def comb(v):
+        return v * (v - 1) / 2.0
+
     sum_ij = sum(comb(c) for _, _, c in cells)
     sum_a, sum_b = sum(comb(v) for v in ra.values()), sum(comb(v) for v in rb.values())
     expected = sum_a * sum_b / comb(n) if n > 1 else 0.0

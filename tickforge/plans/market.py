@@ -713,3 +713,39 @@ def spectrum_period(returns: DataFrame, min_rows: int = 32) -> DataFrame:
 
 def return_spectrum_period(spark: SparkSession, root: str) -> DataFrame:
     return spectrum_period(_inputs(spark, root)[1])
+
+
+TREND_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("month", T.DateType()),
+                             T.StructField("n", T.LongType()), T.StructField("slope", T.DoubleType()),
+                             T.StructField("intercept", T.DoubleType())])
+
+
+def _median_slopes(pdf: pd.DataFrame) -> pd.DataFrame:
+    x = pdf["x"].to_numpy(dtype=float)
+    y = pdf["y"].to_numpy(dtype=float)
+    i, j = np.triu_indices(len(x), k=1)
+    dx = x[j] - x[i]
+    keep = dx != 0
+    slope = intercept = None
+    if keep.any():
+        slope = float(np.median((y[j] - y[i])[keep] / dx[keep]))
+        intercept = float(np.median(y - slope * x))
+    return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "month": [pdf["month"].iloc[0]], "n": [len(x)],
+                         "slope": [slope], "intercept": [intercept]})
+
+
+def monthly_robust_trends(bars: DataFrame) -> DataFrame:
+    """Median of pairwise slopes of close against day of month, per ticker and calendar month.
+
+    A group is one ticker's bars in one month, at most one per calendar day,
+    so the pairwise slopes of a group (at most 465) are computed inside its
+    task.
+    """
+    pts = bars.filter(F.col("close").isNotNull()).select(
+        "symbol", F.trunc("trade_date", "month").alias("month"),
+        F.dayofmonth("trade_date").cast("double").alias("x"), F.col("close").alias("y"))
+    return pts.groupBy("symbol", "month").applyInPandas(_median_slopes, TREND_SCHEMA)
+
+
+def robust_trend_slopes(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_robust_trends(load_bars(spark, root))

@@ -123,7 +123,10 @@ def flatten_profiles(listings: DataFrame) -> DataFrame:
     df = listings.select("symbol", parsed.alias("p"))
     valid = F.col("p").isNotNull() & F.col("p._corrupt").isNull()
     df = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
-    field = lambda c: F.when(F.col("valid"), c)
+
+    def field(c):
+        return F.when(F.col("valid"), c)
+
     base = df.select("symbol", "valid", field(F.col("p.employees")).alias("employees"),
                      field(F.col("p.founded")).alias("founded"), field(F.col("p.hq.country")).alias("hq_country"),
                      field(F.col("p.hq.city")).alias("hq_city"),
