@@ -151,3 +151,37 @@ def test_columnar_round_trip_prunes_months(spark):
     plan = read_month_range(spark, f"{folder}/parquet", "2020-02-01", "2020-04-30")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "year_month" in plan
+
+
+def test_isolation_forest_flags_a_planted_outlier(spark):
+    from tickforge.plans.anomalies import isolation_scores
+    rnd = np.random.RandomState(0)
+    base = dt.datetime(2020, 7, 27, 14, 0)
+    rows = []
+    for i in range(600):
+        vol = int(rnd.randint(100, 200))
+        rows.append(("S", base + dt.timedelta(minutes=i), 10.0, 10.01, 9.99, 10.0, vol, int(rnd.randint(3, 6)), 10.0))
+    # one made-up bar far from the rest in all three features
+    rows.append(("S", base + dt.timedelta(minutes=700), 10.0, 14.0, 8.0, 10.0, 5_000_000, 400, 10.0))
+    bars = spark.createDataFrame(rows, "symbol string, bar_start timestamp, open double, high double, low double, "
+                                       "close double, volume bigint, trades bigint, vwap double")
+    out = isolation_scores(bars).orderBy(F.col("score").desc()).collect()
+    assert out[0]["bar_start"] == base + dt.timedelta(minutes=700)
+    assert out[0]["anomaly"] and 0 < out[-1]["score"] < out[0]["score"] < 1
+    assert sum(r["anomaly"] for r in out) >= math.ceil(0.01 * len(out))
+
+
+def test_monthly_trend_slopes_match_brute_force(spark):
+    from tickforge.plans.market import monthly_robust_trends
+    rnd = np.random.RandomState(4)
+    rows = [("S", dt.date(2020, 3, d), float(rnd.normal(10, 1))) for d in range(2, 28) if d % 7 not in (0, 1)]
+    rows.append(("T", dt.date(2020, 3, 5), 3.0))
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    got = {r["symbol"]: r for r in monthly_robust_trends(bars).collect()}
+    xs = [r[1].day for r in rows if r[0] == "S"]
+    ys = [r[2] for r in rows if r[0] == "S"]
+    slopes = [(ys[j] - ys[i]) / (xs[j] - xs[i]) for i in range(len(xs)) for j in range(i + 1, len(xs))]
+    slope = float(np.median(slopes))
+    assert got["S"]["slope"] == pytest.approx(slope)
+    assert got["S"]["intercept"] == pytest.approx(float(np.median([y - slope * x for x, y in zip(xs, ys)])))
+    assert got["T"]["slope"] is None and got["T"]["n"] == 1

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.operators.ordinal import rank_in_group
 from tickforge.operators.quantiles import group_quantiles
 from tickforge.plans.bars import load_bars
 from tickforge.plans.evaluation import CORE, fold_columns, with_next_return
@@ -30,7 +31,7 @@ from tickforge.plans.model import (FEATURES, fit_forest, forest, forest_fit_and_
 from tickforge.plans.reference import recode_sectors, sector_code, sector_norm
 from tickforge.plans.returns import daily_returns, daily_returns_from_bars
 from tickforge.plans.signals import CONTINUOUS, SIGNALS, signal_features_from_returns
-from tickforge.session import table_path
+from tickforge.session import cut_lineage, table_path
 from tickforge.sources.tables import read_table
 
 
@@ -467,3 +468,181 @@ def per_symbol(bars: DataFrame, fn=rsi_14, schema: str = RSI_SCHEMA) -> DataFram
 
 def grouped_user_function(spark: SparkSession, root: str) -> DataFrame:
     return per_symbol(load_bars(spark, root))
+
+
+# ---------------------------------------------------------------- ensembles and explanations
+
+def _fit_predict(est, tr: DataFrame, te: DataFrame) -> DataFrame:
+    return est.fit(tr).transform(te)
+
+
+def ensembles(train: DataFrame, test: DataFrame, seed: int = 0) -> DataFrame:
+    """Hard vote, bagged trees, AdaBoost on stumps and stacking; test accuracy of each."""
+    tr = stable_layout(_assembled(train), "seq").persist()
+    te = _assembled(test).persist()
+    n_test = te.count()
+    lr = LogisticRegression(labelCol="target", maxIter=100)
+    rf = RandomForestClassifier(labelCol="target", numTrees=100, maxDepth=3, seed=seed, featureSubsetStrategy="sqrt")
+    nb = NaiveBayes(labelCol="target", modelType="gaussian")
+    votes = None
+    for name, est in (("lr", lr), ("rf", rf), ("nb", nb)):
+        p = _fit_predict(est, tr, te).select("seq", "target", F.col("prediction").alias(f"p_{name}"))
+        votes = p if votes is None else votes.join(p.drop("target"), "seq")
+    vote = F.when(F.col("p_lr") + F.col("p_rf") + F.col("p_nb") >= 2, 1).otherwise(0)
+    results = {"vote": votes.agg(F.avg(F.when(vote == F.col("target"), 1.0).otherwise(0.0))).first()[0]}
+    bag = RandomForestClassifier(labelCol="target", numTrees=10, maxDepth=30, seed=seed,
+                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0)
+    results["bagging"] = _accuracy(_fit_predict(bag, tr, te))
+    results["adaboost"] = _adaboost(tr, te, rounds=50, seed=seed)
+    results["stacking"] = _stacking(tr, te, seed=seed)
+    tr.unpersist()
+    te.unpersist()
+    rows = [(k, n_test, float(v) if v is not None else None) for k, v in results.items()]
+    return train.sparkSession.createDataFrame(rows, "ensemble string, test_rows bigint, accuracy double")
+
+
+def _adaboost(tr: DataFrame, te: DataFrame, rounds: int, seed: int) -> float:
+    """Discrete AdaBoost (SAMME, two classes) with depth-1 trees refitted on reweighted rows."""
+    data = tr.select("seq", "features", "target", F.lit(1.0 / tr.count()).alias("w"))
+    score_te = te.select("seq", "features", "target", F.lit(0.0).alias("_f"))
+    from tickforge.session import cut_lineage
+    for r in range(rounds):
+        stump = DecisionTreeClassifier(labelCol="target", weightCol="w", maxDepth=1, seed=seed).fit(data)
+        pred = stump.transform(data).select("seq", "features", "target", "w", F.col("prediction").alias("_p"))
+        err = pred.agg((F.sum(F.when(F.col("_p") != F.col("target"), F.col("w")).otherwise(0.0))
+                        / F.sum("w")).alias("e")).first()["e"]
+        if err is None or err >= 0.5:
+            break
+        err = max(err, 1e-12)
+        alpha = math.log((1 - err) / err)
+        data = cut_lineage(pred.select("seq", "features", "target",
+                                       (F.col("w") * F.exp(F.when(F.col("_p") != F.col("target"), F.lit(alpha))
+                                                           .otherwise(0.0))).alias("w")))
+        sign = F.when(F.col("prediction") == 1, 1.0).otherwise(-1.0)
+        score_te = cut_lineage(stump.transform(score_te).select(
+            "seq", "features", "target", (F.col("_f") + F.lit(alpha) * sign).alias("_f")))
+        if err <= 1e-12:
+            break
+    return score_te.agg(F.avg(F.when(F.when(F.col("_f") > 0, 1).otherwise(0) == F.col("target"), 1.0)
+                              .otherwise(0.0))).first()[0]
+
+
+def _stacking(tr: DataFrame, te: DataFrame, folds: int = 5, seed: int = 0) -> float:
+    """Logistic regression over out-of-fold probabilities of the forest and a logistic model."""
+    fold = (F.conv(F.substring(F.md5(F.col("seq").cast("string")), 1, 8), 16, 10).cast("long") % folds)
+    data = tr.withColumn("_fold", fold)
+    base = {"rf": lambda: RandomForestClassifier(labelCol="target", numTrees=100, maxDepth=3, seed=seed,
+                                                 featureSubsetStrategy="sqrt"),
+            "lr": lambda: LogisticRegression(labelCol="target", maxIter=100)}
+    oof = None
+    for k in range(folds):
+        part = None
+        for name, make in base.items():
+            p = make().fit(data.filter(F.col("_fold") != k)).transform(data.filter(F.col("_fold") == k))
+            p = p.select("seq", "target", vector_to_array("probability")[1].alias(f"s_{name}"))
+            part = p if part is None else part.join(p.drop("target"), "seq")
+        oof = part if oof is None else oof.unionByName(part)
+    meta_in = VectorAssembler(inputCols=["s_rf", "s_lr"], outputCol="features").transform(oof)
+    meta = LogisticRegression(labelCol="target", maxIter=100).fit(meta_in)
+    test_in = te
+    for name, make in base.items():
+        p = make().fit(tr).transform(te).select("seq", vector_to_array("probability")[1].alias(f"s_{name}"))
+        test_in = test_in.join(p, "seq")
+    test_in = VectorAssembler(inputCols=["s_rf", "s_lr"], outputCol="meta").transform(
+        test_in.drop("features")).withColumnRenamed("meta", "features")
+    return _accuracy(meta.transform(test_in))
+
+
+def model_ensembles(spark: SparkSession, root: str) -> DataFrame:
+    return ensembles(*_split(spark, root))
+
+
+def model_explanations(spark: SparkSession, root: str) -> DataFrame:
+    return explanations(*_split(spark, root))
+
+
+def explanations(train: DataFrame, test: DataFrame, repeats: int = 5, grid: int = 20, seed: int = 0) -> DataFrame:
+    """Permutation importance of each feature and partial dependence of the buy probability on fast_close.
+
+    All permuted copies are built in one pass: the test rows are repeated per
+    (feature, repeat), ranked once by ``seq`` and once by a seeded hash inside
+    each copy, and the row at hash rank r donates its feature value to the row
+    at rank r. Every copy and every grid point is scored in one transform.
+    """
+    model = fit_forest(train)
+    base = cut_lineage(test.select("seq", "target", *FEATURES))
+    keys = F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_rep"))
+                     for f in FEATURES for r in range(repeats)])
+    rep = base.select("*", F.explode(keys).alias("_k")).select("*", "_k._feature", "_k._rep").drop("_k")
+    by_seq = rank_in_group(rep, ["_feature", "_rep"], ["seq"], "_r")
+    h = F.xxhash64(F.lit(seed), F.col("_rep"), F.col("_feature"), F.col("seq"))
+    by_hash = rank_in_group(rep.select("_feature", "_rep", "seq", h.alias("_h"),
+                                       F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]),
+                                                         F.array(*[F.col(f) for f in FEATURES])).alias("_vals")),
+                            ["_feature", "_rep"], ["_h", "seq"], "_r")
+    donor = by_hash.select("_feature", "_rep", "_r", F.col("_vals")[F.col("_feature")].alias("_v"))
+    swapped = by_seq.join(donor, ["_feature", "_rep", "_r"]).select(
+        "_feature", "_rep", "target",
+        *[F.when(F.col("_feature") == f, F.col("_v")).otherwise(F.col(f)).alias(f) for f in FEATURES])
+    right = F.when(F.col("predicted") == F.col("target"), 1.0).otherwise(0.0)
+    base_acc = score(model, base).agg(F.avg(right)).first()[0]
+    acc = score(model, swapped).groupBy("_feature", "_rep").agg(F.avg(right).alias("a"))
+    drop = F.lit(base_acc) - F.col("a")
+    imp = acc.groupBy("_feature").agg(F.avg(drop).alias("mean"), F.stddev_pop(drop).alias("std"))
+    st = base.agg(F.min("fast_close").alias("lo"), F.max("fast_close").alias("hi")).first()
+    values = [float(v) for v in np.linspace(st["lo"], st["hi"], grid)]
+    points = F.array(*[F.lit(v) for v in values])
+    on_grid = base.select(*[c for c in base.columns if c != "fast_close"], F.explode(points).alias("fast_close"))
+    pds = score(model, on_grid).groupBy("fast_close").agg(F.avg("probability").alias("mean"))
+    return imp.select(F.lit("importance").alias("kind"), F.col("_feature").alias("name"), "mean", "std").unionByName(
+        pds.select(F.lit("pd").alias("kind"), F.col("fast_close").cast("string").alias("name"), "mean",
+                   F.lit(None).cast("double").alias("std")))
+
+
+def model_ensembles(spark: SparkSession, root: str) -> DataFrame:
+    return ensembles(*_split(spark, root))
+
+
+def model_explanations(spark: SparkSession, root: str) -> DataFrame:
+    return explanations(*_split(spark, root))
+
+
+def explanations(train: DataFrame, test: DataFrame, repeats: int = 5, grid: int = 20, seed: int = 0) -> DataFrame:
+    """Permutation importance of each feature and partial dependence of the buy probability on fast_close.
+
+    All permuted copies of the test rows are scored in one pass: each copy
+    swaps one feature's values between rows by a seeded hash order, joined on
+    rank.
+    """
+    model = fit_forest(train)
+    base = test.select("seq", "target", *FEATURES).persist()
+    n = base.count()
+    ranked = rank_in_group(base.withColumn("_all", F.lit(0)), ["_all"], ["seq"], "_r").drop("_all")
+    copies = []
+    for f in FEATURES:
+        for rep in range(repeats):
+            h = F.xxhash64(F.lit(seed), F.lit(rep), F.lit(f), F.col("seq"))
+            donor = rank_in_group(ranked.select(F.lit(0).alias("_all"), "seq", F.col(f).alias("_v"),
+                                                h.alias("_h")), ["_all"], ["_h", "seq"], "_r").select("_r", "_v")
+            swapped = ranked.join(donor, "_r").select("seq", "target", *[F.col("_v").alias(c) if c == f else F.col(c)
+                                                                        for c in FEATURES])
+            copies.append(swapped.withColumn("_feature", F.lit(f)).withColumn("_rep", F.lit(rep)))
+    allc = copies[0]
+    for c in copies[1:]:
+        allc = allc.unionByName(c)
+    base_acc = score(model, base).agg(F.avg(F.when(F.col("predicted") == F.col("target"), 1.0)
+                                            .otherwise(0.0))).first()[0]
+    acc = (score(model, allc).groupBy("_feature", "_rep")
+           .agg(F.avg(F.when(F.col("predicted") == F.col("target"), 1.0).otherwise(0.0)).alias("a")))
+    imp = acc.groupBy("_feature").agg(F.avg(F.lit(base_acc) - F.col("a")).alias("mean"),
+                                      F.stddev_pop(F.lit(base_acc) - F.col("a")).alias("std"))
+    st = base.agg(F.min("fast_close").alias("lo"), F.max("fast_close").alias("hi")).first()
+    values = list(np.linspace(st["lo"], st["hi"], grid))
+    pds = None
+    for v in values:
+        p = score(model, base.withColumn("fast_close", F.lit(float(v))))
+        agg = p.agg(F.avg("probability").alias("mean")).select(F.lit(repr(float(v))).alias("name"), "mean")
+        pds = agg if pds is None else pds.unionByName(agg)
+    out = imp.select(F.lit("importance").alias("kind"), F.col("_feature").alias("name"), "mean", "std").unionByName(
+        pds.select(F.lit("pd").alias("kind"), "name", "mean", F.lit(None).cast("double").alias("std")))
+    return out
