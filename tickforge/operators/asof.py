@@ -33,13 +33,14 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     order = F.struct(F.col("_t"), *[F.col(c) for c in right_order])
     tails = (rsel.groupBy(*keys, "_b").agg(F.max_by("_r", order).alias("_prev"))
              .withColumn("_b", F.col("_b") + 1))
-    lsel = left.withColumn("_lid", F.monotonically_increasing_id())
     lt = F.col(left_time)
-    lrows = lsel.select(*keys, lt.alias("_t"), F.lit(1).alias("_kind"), F.col("_lid"),
+    lrows = left.select(*keys, lt.alias("_t"), F.lit(1).alias("_kind"),
+                        F.struct(*[F.col(c) for c in left.columns]).alias("_lrow"),
                         *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_order],
                         F.lit(None).cast(rsel.schema["_r"].dataType).alias("_r"))
     lrows = lrows.withColumn("_b", F.floor(F.unix_micros(F.col("_t")) / width).cast("long"))
-    rrows = rsel.select(*keys, "_t", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_lid"),
+    lrow_type = lrows.schema["_lrow"].dataType
+    rrows = rsel.select(*keys, "_t", F.lit(0).alias("_kind"), F.lit(None).cast(lrow_type).alias("_lrow"),
                         *right_order, "_r", "_b")
     both = lrows.unionByName(rrows)
     w = (Window.partitionBy(*keys, "_b").orderBy("_t", "_kind", *right_order)
@@ -48,5 +49,4 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
              .filter(F.col("_kind") == 1).join(tails, [*keys, "_b"], "left"))
     cand = F.coalesce(F.col("_in"), F.col("_prev"))
     ok = cand.isNotNull() & (F.unix_micros(F.col("_t")) - F.unix_micros(cand[right_time]) <= width)
-    matches = found.select("_lid", F.when(ok, cand).alias(name))
-    return lsel.join(matches, "_lid", "left").drop("_lid")
+    return found.select("_lrow.*", F.when(ok, cand).alias(name))

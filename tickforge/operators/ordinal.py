@@ -61,9 +61,17 @@ def position_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
 
 
 def _range_sorted(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column]) -> DataFrame:
+    """Rows range-partitioned on ``(group, order)`` with their partition id, materialised once.
+
+    The pieces and the table of piece sizes are both read from this one
+    copy; recomputing the range partitioning could sample different
+    boundaries when the input's row order differs between evaluations.
+    """
+    from tickforge.session import cut_lineage
+
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*[F.col(c) for c in group_cols], *_cols(order_cols)]
-    return df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
+    return cut_lineage(df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id()))
 
 
 def rank_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
