@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.operators.ewm import decayed_sums, ewm_corr, ewm_mean_std, halflife_from
+from tickforge.operators.ewm import decayed_sums, halflife_from
 from tickforge.operators.ordinal import position_in_group
 from tickforge.operators.quantiles import RULES, group_quantiles, table_quantiles
 from tickforge.plans.bars import load_bars
@@ -573,19 +573,39 @@ SELECT symbol, trade_date, pairs, CASE WHEN pairs >= 20 THEN c END AS cov,
 def ewm_stats(returns: DataFrame, index_symbol: str = INDEX_SYMBOL, com: float | None = None,
               span: float | None = 20.0, halflife: float | None = None,
               alpha: float | None = None) -> DataFrame:
-    """Exponentially weighted mean, std and correlation with the index, per symbol."""
+    """Exponentially weighted mean, std and correlation with the index, per symbol, in one block pass."""
     if com is not None or halflife is not None or alpha is not None:
         span = None
     h = halflife_from(com=com, span=span, halflife=halflife, alpha=alpha)
     idx = returns.filter(F.col("symbol") == index_symbol).select(
         "trade_date", F.col("daily_return").alias("_y"))
     df = position_in_group(returns.join(idx, "trade_date", "left"), ["symbol"], ["trade_date"], "_pos")
-    out = ewm_mean_std(df, "daily_return", "_pos", h, "ewm", ["symbol"])
     if h == 0:
-        out = out.withColumn("ewm_corr", F.lit(None).cast("double"))
-    else:
-        out = ewm_corr(out, "daily_return", "_y", "_pos", h, "ewm_corr", ["symbol"])
-    return out.select("symbol", "trade_date", "ewm_mean", "ewm_std", "ewm_corr")
+        return df.select("symbol", "trade_date", F.col("daily_return").alias("ewm_mean"),
+                         F.lit(None).cast("double").alias("ewm_std"), F.lit(None).cast("double").alias("ewm_corr"))
+    x, y = F.col("daily_return"), F.col("_y")
+    v = F.when(x.isNotNull(), 1.0).otherwise(0.0)
+    both = x.isNotNull() & y.isNotNull()
+    xb, yb = F.when(both, x).otherwise(0.0), F.when(both, y).otherwise(0.0)
+    x0 = F.coalesce(x, F.lit(0.0))
+    specs = [("_s0", v, h), ("_s1", x0, h), ("_s2", x0 * x0, h), ("_sw", v, h / 2.0),
+             ("_b0", F.when(both, 1.0).otherwise(0.0), h), ("_bx", xb, h), ("_by", yb, h),
+             ("_bxx", xb * xb, h), ("_byy", yb * yb, h), ("_bxy", xb * yb, h)]
+    out = decayed_sums(df, "_pos", specs, ["symbol"], count_valid=("_n", x.isNotNull()))
+    both_n = Window.partitionBy("symbol").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumn("_nb", F.sum(F.when(both, 1).otherwise(0)).over(both_n))
+    s0, s1, s2, sw = (F.col(c) for c in ("_s0", "_s1", "_s2", "_sw"))
+    mean = F.when(s0 > 0, s1 / s0)
+    den = s0 * s0 - sw
+    std = F.when((F.col("_n") >= 2) & (den > 0),
+                 F.sqrt(F.greatest((s2 / s0 - (s1 / s0) * (s1 / s0)) * s0 * s0 / den, F.lit(0.0))))
+    b0 = F.col("_b0")
+    mx, my = F.col("_bx") / b0, F.col("_by") / b0
+    cxy = F.col("_bxy") / b0 - mx * my
+    cxx = F.col("_bxx") / b0 - mx * mx
+    cyy = F.col("_byy") / b0 - my * my
+    corr = F.when((F.col("_nb") >= 2) & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy))
+    return out.select("symbol", "trade_date", mean.alias("ewm_mean"), std.alias("ewm_std"), corr.alias("ewm_corr"))
 
 
 def ewm_stats_by_symbol(spark: SparkSession, root: str) -> DataFrame:

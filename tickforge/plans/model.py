@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.ordinal import global_sequence
+from tickforge.operators.ordinal import global_sequence, rank_in_group
 from tickforge.plans.bars import load_bars, read_bars, run_consolidation
 from tickforge.plans.returns import daily_returns, daily_returns_from_bars
 from tickforge.plans.signals import CONTINUOUS, SIGNALS, signal_features_from_returns
@@ -308,9 +308,9 @@ def forecast_from_features(features: DataFrame, model_path: str | None = None,
     model = fit_forest(scaled_train)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = score(model, scaled_today)
-    rank = F.row_number().over(Window.orderBy(F.col("probability").desc(), F.col("symbol")))
-    return scored.select("symbol", "probability", rank.cast("int").alias("rank"),
+    scored = score(model, scaled_today).select("symbol", "probability").withColumn("_all", F.lit(0))
+    ranked = rank_in_group(scored, ["_all"], [F.col("probability").desc(), F.col("symbol")], "rank")
+    return ranked.select("symbol", "probability", F.col("rank").cast("int").alias("rank"),
                          (F.col("probability") >= 0.5).alias("pick"))
 
 
