@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and tolerant frame comparison."""
+"""Shared test helpers: DuckDB runs over the same tables and tolerant frame comparison."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_root
 from tickforge.functions.stats import chi2_sf, f_sf, kolmogorov_sf, t_two_sided
-from tickforge.plans import evaluation, finance, learning, reference, roundtrip
+from tickforge.plans import evaluation, finance, learning, listings, roundtrip
 from tickforge.plans.bars import load_bars
 from tickforge.plans.quality import crosstab_with_margins, return_binning, weekly_bars
 from tickforge.plans.model import model_table
@@ -78,7 +78,7 @@ def test_irr_zeroes_npv_and_schedule_pays_off(spark):
 
 def test_holiday_rules_for_known_years(spark):
     years = spark.range(2019, 2022).withColumnRenamed("id", "year")
-    got = {(r["rule"], r["rule_date"]) for r in reference.rule_holidays(years).collect()}
+    got = {(r["rule"], r["rule_date"]) for r in listings.rule_holidays(years).collect()}
     assert ("Good Friday", dt.date(2019, 4, 19)) in got
     assert ("Good Friday", dt.date(2021, 4, 2)) in got
     assert ("4 July", dt.date(2020, 7, 3)) in got            # Saturday observed on Friday

@@ -1,9 +1,9 @@
-"""Each query against its DuckDB reference SQL, written from the query's definition."""
+"""Each query against DuckDB SQL written independently from the query's definition."""
 
 import pytest
 
 from tests.helpers import assert_same, data_root, run_sql
-from tickforge.plans import (bars, evaluation, finance, market, quality, reference, returns, signals,
+from tickforge.plans import (bars, evaluation, finance, listings, market, quality, returns, signals,
                              ticks)
 
 KEYS = ["symbol", "trade_date", "q", "lag", "list", "bin", "trade_day", "venue", "quote_id", "trade_id",
@@ -47,17 +47,17 @@ CASES = [
     (ticks, "tick_rolling_volume", ticks.TICK_ROLLING_VOLUME_SQL),
     (ticks, "tick_time_decay_average", ticks.TICK_TIME_DECAY_AVERAGE_SQL),
     (ticks, "regular_session_filter", ticks.REGULAR_SESSION_FILTER_SQL),
-    (reference, "sector_recode", reference.SECTOR_RECODE_SQL),
-    (reference, "security_type_dummies", reference.SECURITY_TYPE_DUMMIES_SQL),
-    (reference, "bars_listing_join", reference.BARS_LISTING_JOIN_SQL),
-    (reference, "unlisted_and_silent_symbols", reference.UNLISTED_AND_SILENT_SYMBOLS_SQL),
-    (reference, "bars_outside_listing_life", reference.BARS_OUTSIDE_LISTING_LIFE_SQL),
-    (reference, "stock_screen_expression", reference.STOCK_SCREEN_EXPRESSION_SQL),
-    (reference, "trading_calendar_spine", reference.TRADING_CALENDAR_SPINE_SQL),
-    (reference, "month_end_rebalance_dates", reference.MONTH_END_REBALANCE_DATES_SQL),
-    (reference, "symbol_day_grid", reference.SYMBOL_DAY_GRID_SQL),
-    (reference, "close_gap_fill", reference.CLOSE_GAP_FILL_SQL),
-    (reference, "pair_close_ordered_merge", reference.PAIR_CLOSE_ORDERED_MERGE_SQL),
+    (listings, "sector_recode", listings.SECTOR_RECODE_SQL),
+    (listings, "security_type_dummies", listings.SECURITY_TYPE_DUMMIES_SQL),
+    (listings, "bars_listing_join", listings.BARS_LISTING_JOIN_SQL),
+    (listings, "unlisted_and_silent_symbols", listings.UNLISTED_AND_SILENT_SYMBOLS_SQL),
+    (listings, "bars_outside_listing_life", listings.BARS_OUTSIDE_LISTING_LIFE_SQL),
+    (listings, "stock_screen_expression", listings.STOCK_SCREEN_EXPRESSION_SQL),
+    (listings, "trading_calendar_spine", listings.TRADING_CALENDAR_SPINE_SQL),
+    (listings, "month_end_rebalance_dates", listings.MONTH_END_REBALANCE_DATES_SQL),
+    (listings, "symbol_day_grid", listings.SYMBOL_DAY_GRID_SQL),
+    (listings, "close_gap_fill", listings.CLOSE_GAP_FILL_SQL),
+    (listings, "pair_close_ordered_merge", listings.PAIR_CLOSE_ORDERED_MERGE_SQL),
     (quality, "weekly_bars_resample", quality.WEEKLY_BARS_RESAMPLE_SQL),
     (quality, "listing_set_changes", quality.LISTING_SET_CHANGES_SQL),
     (quality, "active_symbol_filter", quality.ACTIVE_SYMBOL_FILTER_SQL),
@@ -72,7 +72,7 @@ SCALES = {"signal_features_as_written": "sf0.01", "signal_features_by_symbol": "
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, module, name, sql):
+def test_matches_duckdb_sql(spark, module, name, sql):
     root = data_root(SCALES.get(name, "sf0.001"))
     actual = getattr(module, name)(spark, root).toPandas()
     expected = run_sql(root, sql)

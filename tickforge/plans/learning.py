@@ -28,7 +28,7 @@ from tickforge.plans.bars import load_bars
 from tickforge.plans.evaluation import CORE, fold_columns, with_next_return
 from tickforge.plans.model import (FEATURES, fit_forest, forest, forest_fit_and_score_on, model_table,
                                    ordered_split, score, stable_layout)
-from tickforge.plans.reference import recode_sectors, sector_code, sector_norm
+from tickforge.plans.listings import recode_sectors, sector_code, sector_norm
 from tickforge.plans.returns import daily_returns, daily_returns_from_bars
 from tickforge.plans.signals import CONTINUOUS, SIGNALS, signal_features_from_returns
 from tickforge.session import cut_lineage, table_path

@@ -1,6 +1,6 @@
 """Model input, splits, the random forest, picks and the daily buy digest.
 
-``as_written`` reproduces the original daily job: the label is the same row's
+``as_written`` keeps the single mixed sequence of the signal table: the label is the same row's
 return above 0.02, seven continuous features are min-max scaled over all rows,
 the first 70% of the date-ordered rows train a 100-tree forest of depth 3 and
 every ticker with a positive prediction among the test rows is a pick. The

@@ -9,7 +9,7 @@ from tickforge.operators.neighbors import knn_join, radius_pairs
 from tickforge.operators.quantiles import table_quantiles
 from tickforge.plans.bars import load_bars
 from tickforge.plans.learning import symbol_profiles
-from tickforge.plans.reference import recode_sectors
+from tickforge.plans.listings import recode_sectors
 from tickforge.plans.returns import daily_returns, daily_returns_from_bars
 from tickforge.plans.signals import signal_features_from_returns
 from tickforge.session import cut_lineage

@@ -53,7 +53,7 @@ def _returns_sql() -> str:
     return f"{BARS_SQL},{RETURNS_CTE_SQL}"
 
 
-# Bars and daily returns CTEs (DuckDB), the base of the return-based reference queries.
+# Bars and daily returns CTEs (DuckDB), the base of the return-based DuckDB queries.
 RETURNS_SQL = _returns_sql()
 
 DAILY_RETURNS_SQL = f"WITH {RETURNS_SQL} SELECT * FROM returns"

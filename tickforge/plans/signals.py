@@ -3,7 +3,7 @@
 Two presets share one implementation:
 
 * ``as_written``: one sequence of all tickers' returns in (trade_date, symbol)
-  order, the way the original daily job computes its averages, bands and lag.
+  order, kept for compatibility with results computed over that mixed sequence.
 * ``by_symbol``: every average, band and lag runs inside one ticker's history.
 
 Fast and slow averages and volatilities are exponentially weighted with
