@@ -185,3 +185,30 @@ def test_monthly_trend_slopes_match_brute_force(spark):
     assert got["S"]["slope"] == pytest.approx(slope)
     assert got["S"]["intercept"] == pytest.approx(float(np.median([y - slope * x for x, y in zip(xs, ys)])))
     assert got["T"]["slope"] is None and got["T"]["n"] == 1
+
+
+def test_profile_flatten_flags_invalid_json(spark):
+    # made-up listing profiles, one cut off and one not JSON at all
+    rows = [("A", '{"employees": 5, "founded": 1990, "hq": {"country": "US", "city": "X"}, '
+                  '"officers": [{"role": "ceo", "since": 2001}, {"role": "cfo", "since": 2010}]}'),
+            ("B", '{"employees": 5, "founded": 19'), ("C", None), ("D", '{"employees": null, "hq": {}}'),
+            ("E", "not json")]
+    out = listings.flatten_profiles(spark.createDataFrame(rows, "symbol string, profile string")).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r["symbol"], []).append(r)
+    assert [r["officer_no"] for r in sorted(by["A"], key=lambda r: r["officer_no"])] == [0, 1]
+    assert by["A"][0]["valid"] and by["A"][0]["hq_city"] == "X"
+    for s in ("B", "C", "E"):
+        assert len(by[s]) == 1 and not by[s][0]["valid"] and by[s][0]["officer_no"] is None
+    assert by["D"][0]["valid"] and by["D"][0]["employees"] is None
+
+
+def test_name_normalisation_ignores_case_and_spacing(spark):
+    names = [("A", "Acme  Widgets Inc."), ("B", "  ACME widgets inc.  "), ("C", "Brændium Co."), ("D", "Plain Corp")]
+    out = {r["symbol"]: r for r in listings.normalise_names(
+        spark.createDataFrame(names, "symbol string, company_name string")).collect()}
+    assert out["A"]["name_norm"] == out["B"]["name_norm"] == "acme widgets"
+    assert out["C"]["name_norm"] == "brændium" and not out["C"]["is_ascii"]
+    assert out["D"]["name_norm"] == "plain corp" and out["D"]["first_word"] == "plain"
+    assert out["B"]["name_len"] == len("ACME widgets inc.")
