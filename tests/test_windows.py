@@ -48,3 +48,21 @@ def test_first_last_skip_missing_and_ranks(spark):
     assert [x["rank_dense"] for x in r] == [1, 1, 3, 1, 2]
     ff = windows.forward_fill(_series(spark, [1, None, None, None, 5]), "x", ["i"], 2, ["key"]).orderBy("i")
     assert [x["x"] for x in ff.collect()] == [1.0, 1.0, 1.0, None, 5.0]
+
+
+def test_trading_day_offsets_and_dst_gap(spark):
+    from tickforge.functions.calendar import add_trading_days, in_dst_gap
+    from tickforge.plans.listings import trading_days
+    # made-up calendar rows: one exchange closed on 2020-07-03
+    hol = spark.createDataFrame([(dt.date(2020, 7, 3), "EXA", "Independence Day", "closed", None)],
+                                "holiday_date date, exchange string, holiday_name string, session string, "
+                                "early_close_local string")
+    days = trading_days(hol, "2020-06-29", "2020-07-10")
+    dates = spark.createDataFrame([(dt.date(2020, 7, 2),), (dt.date(2020, 7, 4),)], "d date")
+    got = {r["d"]: r["shifted"] for r in add_trading_days(dates, "d", 1, days, "EXA").collect()}
+    assert got[dt.date(2020, 7, 2)] == dt.date(2020, 7, 6)      # skips the holiday and the weekend
+    assert got[dt.date(2020, 7, 4)] == dt.date(2020, 7, 6)      # Saturday counts from Thursday
+    t = spark.createDataFrame([(dt.datetime(2020, 3, 8, 2, 30),), (dt.datetime(2020, 3, 8, 3, 30),)],
+                              "ts timestamp_ntz")
+    flags = [r["g"] for r in t.select(in_dst_gap(F.col("ts"), "America/New_York").alias("g")).orderBy("ts").collect()]
+    assert flags == [True, False]

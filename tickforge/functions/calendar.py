@@ -47,3 +47,36 @@ def observed(d: Column) -> Column:
 def week_ending_friday(d: Column) -> Column:
     """The Friday that ends the Saturday-to-Friday week holding ``d``."""
     return F.date_add(d, (F.lit(4) - F.weekday(d) + 7) % 7)
+
+
+def add_trading_days(df: DataFrame, date_col: str, n: int, days: DataFrame, exchange: str | None = None,
+                     name: str = "shifted") -> DataFrame:
+    """Shift ``date_col`` by ``n`` trading days of a calendar table ``(exchange, cal_date, day_no)``.
+
+    A date that is not a trading day counts from the trading day before it.
+    The calendar holds one row per trading day, so it joins by broadcast.
+    """
+    cal = days if exchange is None else days.filter(F.col("exchange") == exchange)
+    cal = cal.select("cal_date", "day_no")
+    from pyspark.sql import Window
+    w = Window.orderBy("cal_date")
+    spine = cal.select(F.col("cal_date"), F.col("day_no"))
+    lo = spine.agg(F.min("cal_date"), F.max("cal_date")).first()
+    every = (df.sparkSession.range(1).select(F.explode(F.sequence(F.lit(lo[0]), F.lit(lo[1]))).alias("cal_date"))
+             .join(spine, "cal_date", "left")
+             .withColumn("day_no", F.last("day_no", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    start = every.select(F.col("cal_date").alias(date_col), F.col("day_no").alias("_d"))
+    target = spine.select(F.col("day_no").alias("_t"), F.col("cal_date").alias(name))
+    return (df.join(F.broadcast(start), date_col, "left")
+            .join(F.broadcast(target), F.col("_d") + F.lit(n) == F.col("_t"), "left").drop("_d", "_t"))
+
+
+def localize(ts_local: Column, zone: str) -> Column:
+    """A zone-free wall-clock time interpreted in ``zone``, as an instant."""
+    return F.to_utc_timestamp(ts_local.cast("timestamp"), zone)
+
+
+def in_dst_gap(ts_local: Column, zone: str) -> Column:
+    """True for wall-clock times that do not exist in ``zone`` (skipped by a daylight-saving change)."""
+    back = F.from_utc_timestamp(localize(ts_local, zone), zone)
+    return back != ts_local.cast("timestamp")
