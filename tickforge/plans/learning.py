@@ -159,38 +159,46 @@ def _class_moments(train: DataFrame, cols: list[str]):
     return out
 
 
-def _quad(xs, mean, inv):
-    p = len(xs)
-    d = [xs[i] - F.lit(float(mean[i])) for i in range(p)]
-    return sum((d[i] * d[j] * F.lit(float(inv[i, j])) for i in range(p) for j in range(p) if inv[i, j] != 0),
-               F.lit(0.0))
-
-
 def discriminant_predictions(train: DataFrame, test: DataFrame, cols: list[str] = FEATURES,
-                             reg: float = 0.1) -> dict[str, DataFrame]:
-    """Linear and quadratic discriminant analysis and nearest centroid, scored as expressions."""
+                             reg: float = 0.1) -> DataFrame:
+    """Linear and quadratic discriminant analysis and nearest centroid, as (model, symbol, trade_date, predicted).
+
+    Class moments are one aggregate; the fitted parameters (17 x 17 per
+    class) are applied with numpy to each Arrow batch of test rows.
+    """
     mom = _class_moments(train, cols)
     n = sum(v[0] for v in mom.values())
-    xs = [F.col(c) for c in cols]
     p = len(cols)
     pooled = sum((v[0] - 1) * v[2] for v in mom.values()) / max(n - len(mom), 1)
     pinv = np.linalg.pinv(pooled)
-    lda, qda, nc = {}, {}, {}
+    params = {}
     for k, (nk, mu, cov) in mom.items():
-        prior = math.log(nk / n)
-        lda[k] = -0.5 * _quad(xs, mu, pinv) + F.lit(prior)
         ck = (1 - reg) * cov + reg * np.eye(p)
-        sign, logdet = np.linalg.slogdet(ck)
-        qda[k] = -0.5 * F.lit(float(logdet)) - 0.5 * _quad(xs, mu, np.linalg.inv(ck)) + F.lit(prior)
-        nc[k] = -_quad(xs, mu, np.eye(p))
-    out = {}
-    for name, score_k in (("lda", lda), ("qda", qda), ("nearest_centroid", nc)):
-        if set(score_k) == {0, 1}:
-            pred = F.when(score_k[1] > score_k[0], 1).otherwise(0)
-        else:
-            pred = F.lit(next(iter(score_k)))
-        out[name] = test.select("symbol", "trade_date", pred.cast("int").alias("predicted"))
-    return out
+        params[k] = (mu, math.log(nk / n), np.linalg.inv(ck), float(np.linalg.slogdet(ck)[1]))
+
+    def quad(d, m):
+        return np.einsum("ij,jk,ik->i", d, m, d)
+
+    def score(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            s = {name: {} for name in ("lda", "qda", "nearest_centroid")}
+            for k, (mu, prior, inv, logdet) in params.items():
+                d = x - mu
+                s["lda"][k] = -0.5 * quad(d, pinv) + prior
+                s["qda"][k] = -0.5 * logdet - 0.5 * quad(d, inv) + prior
+                s["nearest_centroid"][k] = -np.einsum("ij,ij->i", d, d)
+            out = pdf[["symbol", "trade_date"]].copy()
+            for name, by_class in s.items():
+                if set(by_class) == {0, 1}:
+                    out[name] = (by_class[1] > by_class[0]).astype("int32")
+                else:
+                    out[name] = np.int32(next(iter(by_class)))
+            yield out
+
+    scored = test.select("symbol", "trade_date", *cols).mapInPandas(
+        score, "symbol string, trade_date date, lda int, qda int, nearest_centroid int")
+    return scored.unpivot(["symbol", "trade_date"], ["lda", "qda", "nearest_centroid"], "model", "predicted")
 
 
 def classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -207,8 +215,7 @@ def classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
         pred = est.fit(tr).transform(te)
         parts.append(pred.select(F.lit(name).alias("model"), "symbol", "trade_date",
                                  F.col("prediction").cast("int").alias("predicted")))
-    for name, df in discriminant_predictions(train, test).items():
-        parts.append(df.select(F.lit(name).alias("model"), "symbol", "trade_date", "predicted"))
+    parts.append(discriminant_predictions(train, test).select("model", "symbol", "trade_date", "predicted"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
