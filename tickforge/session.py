@@ -65,11 +65,26 @@ def cut_lineage(df):
     plan does not double at each step, and as a restart point: a lost
     executor re-reads the table instead of recomputing from the source files.
     The table is written once (a reliable RDD checkpoint would compute its
-    input twice) under ``<shared dir>/stages/<random id>``.
+    input twice) under ``<shared dir>/stages/<random id>``. It is deleted when
+    the session's JVM ends, or earlier by :func:`release`.
     """
     import uuid
 
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _file_system(spark, path).deleteOnExit(spark._jvm.org.apache.hadoop.fs.Path(path))
+    stage = spark.read.schema(df.schema).parquet(path)
+    stage._stage_path = path
+    return stage
+
+
+def release(stage) -> None:
+    """Delete the table behind a frame that :func:`cut_lineage` returned; nothing may read it afterwards."""
+    spark, path = stage.sparkSession, stage._stage_path
+    _file_system(spark, path).delete(spark._jvm.org.apache.hadoop.fs.Path(path), True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
