@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,48 +36,100 @@ def token_contexts(token: bytes) -> dict[bytes, int]:
     return Counter([line[i:i + DEPTH + 1] for i in range(len(line) - DEPTH)])
 
 
-def log_gamma(x: Column) -> Column:
-    """Natural logarithm of the gamma function for x > 0, by Stirling's series eight steps up."""
+def log_gamma(x, log):
+    """Natural logarithm of the gamma function for x > 0, by Stirling's series eight steps up.
+
+    Takes columns or arrays, with the fitting ``log``.
+    """
     z = x + 8
-    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
-    return series - sum(F.log(x + i) for i in range(8))
+    series = (z - 0.5) * log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
+    return series - sum(log(x + i) for i in range(8))
 
 
-def log_kt(zeros: Column, ones: Column) -> Column:
+def log_kt(zeros, ones, log):
     """Log-probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - math.log(math.pi) - log_gamma(zeros + ones + 1.0)
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - math.log(math.pi) - log_gamma(zeros + ones + 1.0, log)
+
+
+def shorter(node, depth: int):
+    """The node for the same decision whose context is the last ``depth`` bytes; takes columns or arrays."""
+    mask = (1 << (8 * depth)) - 1 << 8 | 255
+    return node.bitwiseAND(mask) if isinstance(node, Column) else node & mask
+
+
+class Leaves:
+    """The decisions behind full contexts, from packed numbers (context, byte) and their counts.
+
+    A node is a context and the bits of the byte so far behind a leading one.
+    """
+
+    def __init__(self, packed: np.ndarray, weight: np.ndarray):
+        i = np.arange(8)
+        byte = (packed & 255)[:, None]
+        nodes = (packed >> 8 << 8)[:, None] | (1 << i) | (byte >> (8 - i))
+        self.bit = (byte >> (7 - i)) & 1
+        self.node, at = np.unique(nodes, return_inverse=True)
+        self.at = at.reshape(nodes.shape)
+        weights = np.broadcast_to(weight[:, None], nodes.shape)
+        self.ones = np.bincount(self.at.ravel(), (weights * self.bit).ravel(), len(self.node))
+        self.zeros = np.bincount(self.at.ravel(), (weights * (1 - self.bit)).ravel(), len(self.node))
+
+
+def leaf_sums(counts: DataFrame) -> DataFrame:
+    """Counts and KT log-probabilities of the full contexts, summed for the contexts one byte shorter."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("packed", pa.int64()), ("weight", pa.int64())]))
+        leaves = Leaves(rows["packed"].to_numpy(), rows["weight"].to_numpy())
+        node, at = np.unique(shorter(leaves.node, DEPTH - 1), return_inverse=True)
+        best = log_kt(leaves.zeros, leaves.ones, np.log)
+        yield pa.RecordBatch.from_arrays([pa.array(node), *[pa.array(np.bincount(at, x, len(node)))
+                                                            for x in (leaves.zeros, leaves.ones, best)]],
+                                         ["node", "zeros", "ones", "best"])
+
+    by_context = counts.select("packed", "weight").repartition(F.shiftright("packed", 8))
+    return by_context.mapInArrow(add, "node long, zeros double, ones double, best double")
+
+
+def leaf_scores(counts: DataFrame, mixed: DataFrame, n_groups: int) -> DataFrame:
+    """Log10-probability of each byte in its full context, given the mixture over all shorter ones."""
+    def add(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows:
+            return pa.table({"packed": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        leaves = Leaves(left["packed"].to_numpy(), left["weight"].to_numpy())
+        nodes = right["node"].to_numpy()
+        order = np.argsort(nodes)
+        above = order[np.searchsorted(nodes, shorter(leaves.node, DEPTH - 1), sorter=order)]
+        seen = leaves.zeros + leaves.ones
+        estimate = np.where(seen > 0, (leaves.ones + 0.5) / (seen + 1), right["kt"].to_numpy()[above])
+        one = (right["p"].to_numpy()[above] + right["rest"].to_numpy()[above] * estimate)[leaves.at]
+        return pa.table({"packed": left["packed"], "score": np.log10(np.where(leaves.bit == 1, one, 1 - one)).sum(axis=1)})
+
+    def group(node: Column) -> Column:
+        return F.pmod(F.xxhash64(F.shiftright(shorter(node, DEPTH - 1), 8)), F.lit(n_groups))
+
+    left = counts.select("packed", "weight", group(F.col("packed")).alias("_left"))
+    right = mixed.withColumn("_right", group(F.col("node")))
+    return (left.groupBy("_left").cogroup(right.groupBy("_right")).applyInArrow(add, "packed long, score double"))
 
 
 def context_tree(counts: DataFrame) -> DataFrame:
     """Log10-probability of each byte in its context, from rows ``(item, weight)`` of contexts and their counts.
 
     A byte is eight binary decisions, and each decision (named by the bits
-    before it, behind a leading one) has a context tree of its own. A node of
-    the tree is a context of 0 to ``DEPTH`` bytes. From the leaves up, each
-    node's weighted probability is the mean of its own KT estimate and the
-    product over its longer contexts. From the root down, the share by which a
-    node's own estimate won mixes the estimates of all depths into one
-    prediction. A context never seen in training predicts as the longest seen
-    part of it does.
+    before it) has a context tree of its own. A node of the tree is a context
+    of 0 to ``DEPTH`` bytes. From the leaves up, each node's weighted
+    probability is the mean of its own KT estimate and the product over its
+    longer contexts. From the root down, the share by which a node's own
+    estimate won mixes the estimates of all depths into one prediction. A
+    context never seen in training predicts as the longest seen part of it does.
     """
     packed = F.conv(F.hex("item"), 16, 10).cast("long")
-    steps = F.explode(F.array(*[F.struct(
-        F.shiftleft(F.shiftright(packed, 8), 8).bitwiseOR(F.lit(1 << i).bitwiseOR(
-            F.shiftright(packed.bitwiseAND(255), 8 - i))).alias("node"),
-        F.shiftright(packed, 7 - i).bitwiseAND(1).alias("bit")) for i in range(8)]))
-    decisions = cut_lineage(counts.select("item", "weight", steps.alias("s")).select("item", "weight", "s.node", "s.bit"))
-
-    def shorter(node: Column, depth: int) -> Column:
-        return node.bitwiseAND((1 << (8 * depth)) - 1 << 8 | 255)
-
-    ones = F.sum(F.col("weight") * F.col("bit")).cast("double")
-    level = decisions.groupBy("node").agg((F.sum("weight") - ones).alias("zeros"), ones.alias("ones"))
-    level = cut_lineage(level.withColumn("best", log_kt(F.col("zeros"), F.col("ones"))).withColumn("own", F.lit(1.0)))
-    levels = [level]
+    counts = cut_lineage(counts.select("item", "weight", packed.alias("packed")))
+    level, levels = leaf_sums(counts), []
     for depth in range(DEPTH - 1, -1, -1):
         level = (level.groupBy(shorter(F.col("node"), depth).alias("node"))
                  .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("best").alias("split")))
-        level = level.withColumn("kt", log_kt(F.col("zeros"), F.col("ones")))
+        level = level.withColumn("kt", log_kt(F.col("zeros"), F.col("ones"), F.log))
         top, gap = F.greatest("kt", "split"), F.abs(F.col("kt") - F.col("split"))
         level = cut_lineage(level.select(
             "node", "zeros", "ones", (top + F.log1p(F.exp(-gap)) - math.log(2)).alias("best"),
@@ -85,16 +140,15 @@ def context_tree(counts: DataFrame) -> DataFrame:
     estimate = (F.col("ones") + 0.5) / (seen + 1)
     mixed = levels.pop().select("node", estimate.alias("kt"), (F.col("own") * estimate).alias("p"),
                                 (1 - F.col("own")).alias("rest"))
-    for depth in range(1, DEPTH + 1):
+    for depth in range(1, DEPTH):
         above = mixed.withColumnsRenamed({"node": "_node", "kt": "_kt", "p": "_p", "rest": "_rest"})
-        below = levels.pop()
         kt = F.when(seen > 0, estimate).otherwise(F.col("_kt"))
         own = F.when(seen > 0, F.col("own")).otherwise(1.0)
-        mixed = below.join(above, shorter(F.col("node"), depth - 1) == F.col("_node")).select(
+        mixed = levels.pop().join(above, shorter(F.col("node"), depth - 1) == F.col("_node")).select(
             "node", kt.alias("kt"), (F.col("_p") + F.col("_rest") * own * kt).alias("p"),
             (F.col("_rest") * (1 - own)).alias("rest"))
-    taken = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return decisions.join(mixed.select("node", "p"), "node").groupBy("item").agg(F.sum(taken).alias("score"))
+    scores = leaf_scores(counts, mixed, counts.count() // 200_000 + 1)
+    return scores.select(F.unhex(F.lpad(F.hex("packed"), 2 * DEPTH + 2, "0")).alias("item"), "score")
 
 
 def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,14 +171,18 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     tokens = cut_lineage(item_weights(texts))
     total, distinct = tokens.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.count_if(F.col("weight") > 0)).first()
     spelled = encode(tokens.withColumn("token", F.col("item")), token_contexts, "token", "item", "weight", 4_000_000)
-    scores = sum_values(spelled, context_tree(item_weights(spelled)), "token")
+    scores = sum_values(spelled, context_tree(item_weights(spelled)), "token",
+                        lambda t: {"score": t["score"].to_numpy()}, ["score"])
     counts = tokens.withColumnRenamed("item", "token")
-    values = scores.join(counts, "token").select(
-        F.col("token").alias("item"), F.lit(1.0).alias("n_tokens"),
-        F.when(F.col("weight") > 0, 1.0).otherwise(0.0).alias("n_known"),
-        F.log10((F.col("weight") + 1) / F.lit(float(total + distinct + 1))).alias("base_score"), "score")
-    found = sum_values(texts, values, "key")
-    return found.select(F.col("key").alias(key), F.round("n_tokens").cast("long").alias("n_tokens"),
+    values = scores.join(counts, "token").select(F.col("token").alias("item"), "weight", "score")
+
+    def derive(t: pa.Table) -> dict[str, np.ndarray]:
+        seen = t["weight"].to_numpy()
+        return {"n_known": (seen > 0).astype(float), "score": t["score"].to_numpy(),
+                "base_score": np.log10((seen + 1) / (total + distinct + 1))}
+
+    found = sum_values(texts, values, "key", derive, ["n_known", "base_score", "score"])
+    return found.select(F.col("key").alias(key), F.col("n_items").alias("n_tokens"),
                         F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                         "base_score", "score")
 
