@@ -7,10 +7,16 @@ Spark has no exponential window. The decayed sum
 1. Cut positions into blocks of ``B`` units. Inside a block the weight
    ``g = 2^((p - block_end)/h)`` lies in ``(2^(-B/h), 1]``, so plain running
    sums of ``g * e`` neither overflow nor underflow.
-2. Each block's total, which is the decayed sum at its end, is carried into
-   the next block together with the total of the block before it. Older
-   blocks weigh less than ``2^(-2B/h)`` (at most ``2^-64`` of the current row)
-   and are left out.
+2. The block totals, which are the decayed sums at the blocks' ends, are a
+   small table. From it, each block gets the decayed total of the last block
+   with contributions and the one before; what lies further back weighs less
+   than ``2^-64`` of that.
+
+Averages and deviations are ratios of such sums, so the age that all rows of a
+sum share cancels out. The age of the last contributing block is therefore
+limited to 64 half-lives: after a pause of any length the sums stay above zero
+and a row without a value repeats the last average, while rows with a value of
+their own outweigh what is older by ``2^64``.
 
 Every step is a window or aggregate partitioned by ``(keys, block)``, so one
 long series is processed by many tasks. Positions may be row numbers or times
@@ -25,7 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_RANGE = 1000.0   # largest block length in half-lives (2^-1000 stays a normal double)
+MAX_RANGE = 300.0    # largest block length in half-lives (two blocks and the oldest age stay normal doubles)
+OLDEST = 64.0        # age in half-lives from which a pause counts no further
 MIN_RANGE = 32.0     # smallest block length in half-lives (two blocks of carry reach 2^-64)
 
 
@@ -40,11 +47,13 @@ def _groups(halflives: Sequence[float]) -> list[list[float]]:
     return groups
 
 
-def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column, float]],
+def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple],
                  partition_by: Sequence[str] = (), order_by: Sequence[str] = (),
                  count_valid: tuple[str, Column] | None = None) -> DataFrame:
     """Add one column per ``(name, expr, halflife)``: the decayed sum of ``expr``.
 
+    A fourth element ``power`` raises the weights to that power.
+
     ``expr`` should be 0 (not null) where a row contributes nothing. Rows with
     equal position are ordered by ``order_by``; a row includes the rows before
     it in that order and itself. ``count_valid = (name, condition)`` also adds
@@ -64,6 +73,8 @@ def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column
         keys = ["_ewm_key"]
     tie = [position, *order_by]
     base_cols = out.columns
+    powers = {spec[0]: spec[3] if len(spec) > 3 else 1 for spec in specs}
+    specs = [(name, expr, h / powers[name]) for name, expr, h, *_ in specs]
     for gi, group in enumerate(_groups([h for _, _, h in specs])):
         block = float(math.ceil(MIN_RANGE * group[-1]))
         members = [(n, e, h) for n, e, h in specs if h in group]
@@ -80,14 +91,24 @@ def decayed_sums(df: DataFrame, position: str, specs: Sequence[tuple[str, Column
         w = (Window.partitionBy(*keys, bcol).orderBy(*tie)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = cut_lineage(out.select("*", *[F.sum(f"_e_{n}").over(w).alias(f"_run_{n}") for n, _, _ in members]))
-        totals = out.groupBy(*keys, bcol).agg(*[F.sum(f"_e_{n}").alias(f"_t_{n}") for n, _, _ in members])
-        prev1 = totals.select(*keys, (F.col(bcol) + 1).alias(bcol),
-                              *[F.col(f"_t_{n}").alias(f"_c_{n}") for n, _, _ in members])
-        prev2 = totals.select(*keys, (F.col(bcol) + 2).alias(bcol),
-                              *[(F.col(f"_t_{n}") * F.lit(2.0 ** (-block / h))).alias(f"_c_{n}")
-                                for n, _, h in members])
-        carry = prev1.unionByName(prev2).groupBy(*keys, bcol).agg(
-            *[F.sum(f"_c_{n}").alias(f"_c_{n}") for n, _, _ in members])
+        used = F.max(F.greatest(*[(F.col(f"_e_{n}") != 0).cast("int") for n, _, _ in members], F.lit(0)))
+        totals = out.groupBy(*keys, bcol).agg(used.alias("_used"),
+                                              *[F.sum(f"_e_{n}").alias(f"_t_{n}") for n, _, _ in members])
+        earlier = (Window.partitionBy(*keys).orderBy(bcol)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        state = F.struct(F.col(bcol).alias("b"), *[F.col(f"_t_{n}").alias(n) for n, _, _ in members])
+        last = totals.withColumn("_before", F.last(F.when(F.col("_used") == 1, state), True).over(earlier))
+
+        def aged(blocks: Column, name: str, h: float) -> Column:
+            halflives = F.least(blocks * F.lit(block / h), F.lit(OLDEST * powers[name]))
+            return F.pow(F.lit(2.0), -halflives)
+
+        both = last.withColumn("_both", F.when(F.col("_used") == 1, F.struct(F.col(bcol).alias("b"), *[
+            (F.col(f"_t_{n}") + F.coalesce(F.col("_before")[n] * aged(F.col(bcol) - F.col("_before")["b"], n, h), F.lit(0.0)))
+            .alias(n) for n, _, h in members])))
+        carry = both.withColumn("_from", F.last("_both", True).over(earlier)).select(*keys, bcol, *[
+            (F.col("_from")[n] * aged(F.col(bcol) - 1 - F.col("_from")["b"], n, h)).alias(f"_c_{n}")
+            for n, _, h in members])
         joined = out.join(carry, [*keys, bcol], "left")
         if counting:
             order = F.struct(*[F.col(c) for c in tie])
@@ -159,16 +180,16 @@ def ewm_mean_std(df: DataFrame, value: str, position: str, halflife: float, pref
     specs = [(f"_{prefix}_s0", v, halflife), (f"_{prefix}_s1", F.coalesce(x, F.lit(0.0)), halflife)]
     if with_std:
         specs += [(f"_{prefix}_s2", F.coalesce(x * x, F.lit(0.0)), halflife),
-                  (f"_{prefix}_sw", v, halflife / 2.0)]
+                  (f"_{prefix}_sw", v, halflife, 2)]
     out = decayed_sums(df, position, specs, partition_by, order_by,
                        count_valid=(f"_{prefix}_n", x.isNotNull()) if with_std else None)
     s0, s1 = F.col(f"_{prefix}_s0"), F.col(f"_{prefix}_s1")
-    mean = F.when(s0 > 0, s1 / s0)
+    mean = F.try_divide(s1, s0)
     out = out.withColumn(f"{prefix}_mean", mean)
     if with_std:
         s2, sw = F.col(f"_{prefix}_s2"), F.col(f"_{prefix}_sw")
         den = s0 * s0 - sw
-        var = (s2 / s0 - F.col(f"{prefix}_mean") * F.col(f"{prefix}_mean")) * (s0 * s0) / den
+        var = F.try_divide((F.try_divide(s2, s0) - F.pow(f"{prefix}_mean", F.lit(2))) * (s0 * s0), den)
         std = F.when((F.col(f"_{prefix}_n") >= 2) & (den > 0), F.sqrt(F.greatest(var, F.lit(0.0))))
         out = out.withColumn(f"{prefix}_std", std).drop(f"_{prefix}_s2", f"_{prefix}_sw", f"_{prefix}_n")
     return out.drop(f"_{prefix}_s0", f"_{prefix}_s1")
@@ -186,10 +207,8 @@ def ewm_corr(df: DataFrame, x: str, y: str, position: str, halflife: float, name
              (f"{p}_xx", xs * xs, halflife), (f"{p}_yy", ys * ys, halflife), (f"{p}_xy", xs * ys, halflife)]
     out = decayed_sums(df, position, specs, partition_by, order_by, count_valid=(f"{p}_n", both))
     w = F.col(f"{p}_w")
-    mx, my = F.col(f"{p}_x") / w, F.col(f"{p}_y") / w
-    cov = F.col(f"{p}_xy") / w - mx * my
-    vx = F.col(f"{p}_xx") / w - mx * mx
-    vy = F.col(f"{p}_yy") / w - my * my
-    corr = F.when((F.col(f"{p}_n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    mx, my, xy, xx, yy = (F.try_divide(F.col(f"{p}_{c}"), w) for c in ("x", "y", "xy", "xx", "yy"))
+    vx, vy = xx - mx * mx, yy - my * my
+    corr = F.when((F.col(f"{p}_n") >= 2) & (vx > 0) & (vy > 0), F.try_divide(xy - mx * my, F.sqrt(vx * vy)))
     out = out.withColumn(name, corr)
     return out.drop(*[c for c in out.columns if c.startswith(p + "_")])

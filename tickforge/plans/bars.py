@@ -102,11 +102,14 @@ def load_bars(spark: SparkSession, root: str) -> DataFrame:
     return bars_from_lines(read_price_lines(spark, root))
 
 
-def write_bars(bars: DataFrame, path: str) -> None:
-    """Write bars partitioned by month; re-running replaces only the months written."""
+def write_bars(bars: DataFrame, path: str, rebuild: bool = False, files_per_month: int = 4) -> None:
+    """Write bars partitioned by month, each month over several files by ticker.
+
+    Only the months written are replaced; with ``rebuild`` the whole table is.
+    """
     (bars.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
-     .repartition("trade_month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .repartition("trade_month", F.pmod(F.hash("symbol"), F.lit(files_per_month)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if rebuild else "dynamic")
      .partitionBy("trade_month").parquet(path))
 
 
@@ -119,7 +122,7 @@ def run_consolidation(spark: SparkSession, lines: DataFrame, bars_path: str,
     """Validate once, write the bars table by month and the quarantine beside it."""
     validated = validate_lines(lines).persist()
     try:
-        write_bars(consolidate(accepted_lines(validated)), bars_path)
+        write_bars(consolidate(accepted_lines(validated)), bars_path, rebuild=True)
         quarantine(validated).write.mode("overwrite").parquet(quarantine_path)
     finally:
         validated.unpersist()

@@ -295,22 +295,31 @@ def _gram(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
     return np.array([a[f"m{i}"] for i in range(p)], dtype=float), cov, int(a["n"])
 
 
+def _toward_sphere(cov: np.ndarray, sphere: np.ndarray, fourth_moment: float, n: int) -> np.ndarray:
+    """Ledoit and Wolf's (2004) mix of a covariance with the sphere of the same mean variance.
+
+    The weight of the sphere is the expected squared error of the covariance
+    over its squared distance from the sphere, at most 1. The error is the mean
+    of ``|x x' - cov|^2`` over the rows, divided by their number; as the rows'
+    products average to ``cov``, that mean is the fourth moment less ``|cov|^2``.
+    """
+    error = (fourth_moment - np.square(cov).sum()) / n
+    distance = np.square(cov - sphere).sum()
+    weight = min(1.0, error / distance) if distance > 0 else 0.0
+    return weight * sphere + (1 - weight) * cov
+
+
 def shrunk_covariance(features: DataFrame, cols: list[str] = CORE, shrinkage: float = 0.1) -> DataFrame:
     """Empirical, fixed-shrinkage and Ledoit-Wolf covariances, and the largest Mahalanobis distance."""
     x = features.select(*cols).na.drop()
     mean, emp, n = _gram(x, cols)
     p = len(cols)
-    mu = float(np.trace(emp)) / p
-    shrunk = (1 - shrinkage) * emp + shrinkage * mu * np.eye(p)
+    sphere = np.eye(p) * np.trace(emp) / p
+    shrunk = (1 - shrinkage) * emp + shrinkage * sphere
     centred = [F.col(c) - F.lit(float(mean[i])) for i, c in enumerate(cols)]
-    sq = sum((z * z for z in centred), F.lit(0.0))
-    beta_sum = x.agg(F.sum(sq * sq)).first()[0] or 0.0
-    delta_ = float(np.sum(emp ** 2))
-    beta = (beta_sum / n - delta_) / (p * n)
-    delta = (delta_ - 2 * mu * float(np.trace(emp)) + p * mu ** 2) / p
-    beta = min(beta, delta)
-    lw_shrink = 0.0 if beta == 0 else beta / delta
-    lw = (1 - lw_shrink) * emp + lw_shrink * mu * np.eye(p)
+    length = sum((z * z for z in centred), F.lit(0.0))
+    fourth_moment = x.agg(F.avg(length * length)).first()[0] or 0.0
+    lw = _toward_sphere(emp, sphere, fourth_moment, n)
     inv = np.linalg.inv(shrunk)
     quad = sum((centred[i] * centred[j] * F.lit(float(inv[i, j])) for i in range(p) for j in range(p)), F.lit(0.0))
     dmax = x.agg(F.max(F.sqrt(F.greatest(quad, F.lit(0.0))))).first()[0]

@@ -17,7 +17,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.feature import CountVectorizer, MinMaxScaler, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression, LinearRegression
+from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -259,7 +259,7 @@ def robust_regression(rows: DataFrame, y: str, xs: list[str], epsilon: float = 1
     """Huber regression with an L2 penalty ``alpha`` on the slopes; also reports the fitted scale."""
     d = _assembled(rows.select(*xs, y).na.drop(), xs)
     n = d.count()
-    lr = LinearRegression(labelCol=y, loss="huber", epsilon=epsilon, regParam=2 * alpha / max(n, 1),
+    lr = LinearRegression(labelCol=y, loss="huber", epsilon=epsilon, regParam=alpha / max(n, 1),
                           elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10)
     m = lr.fit(d)
     out = [("intercept", float(m.intercept))] + [(x, float(c)) for x, c in zip(xs, m.coefficients)]
@@ -272,17 +272,48 @@ def robust_return_regression(spark: SparkSession, root: str) -> DataFrame:
     return robust_regression(with_next_return(feats), "y", CORE)
 
 
-def count_regression(rows: DataFrame, y: str, xs: list[str], alpha: float = 1.0) -> DataFrame:
-    """Poisson regression with log link and an L2 penalty on the slopes; mean deviance reported."""
-    d = _assembled(rows.select(*xs, y).na.drop(), xs)
-    glm = GeneralizedLinearRegression(labelCol=y, family="poisson", link="log", regParam=alpha,
-                                      maxIter=100, tol=1e-8)
-    m = glm.fit(d)
-    pred = m.transform(d)
-    mu = F.col("prediction")
-    dev = 2 * (F.when(F.col(y) > 0, F.col(y) * F.log(F.col(y) / mu)).otherwise(0.0) - (F.col(y) - mu))
-    mean_dev = pred.agg(F.avg(dev)).first()[0]
-    out = [("intercept", float(m.intercept), mean_dev)] + [(x, float(c), mean_dev) for x, c in zip(xs, m.coefficients)]
+def count_regression(rows: DataFrame, y: str, xs: list[str], alpha: float = 1.0, tol: float = 1e-10) -> DataFrame:
+    """Poisson regression with log link and an L2 penalty on the slopes; mean deviance reported.
+
+    Minimises half the mean deviance plus ``alpha / 2`` times the squared
+    slopes by Newton's method. Each step is one aggregate over the rows, which
+    returns the gradient and the small matrix of second derivatives. A step
+    that would raise the objective is halved. Without a positive count there is
+    no minimum and the result is empty.
+    """
+    data = rows.select(F.col(y).cast("double").alias("y"), F.array(F.lit(1.0), *[F.col(x).cast("double") for x in xs])
+                       .alias("x")).filter(F.col("y").isNotNull() & ~F.exists("x", lambda v: v.isNull())).persist()
+    size = len(xs) + 1
+    penalty = alpha * np.diag([0.0] + [1.0] * len(xs))
+    x = [F.col("x")[i] for i in range(size)]
+
+    def look(beta: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        eta = sum(c * float(b) for c, b in zip(x, beta))
+        mu = F.exp(eta)
+        deviance = 2 * (F.when(F.col("y") > 0, F.col("y") * (F.log("y") - eta)).otherwise(0.0) - (F.col("y") - mu))
+        r = data.agg(F.avg(deviance), *[F.avg((mu - F.col("y")) * c) for c in x],
+                     *[F.avg(mu * x[i] * x[j]) for i in range(size) for j in range(size)]).first()
+        gradient = np.array(r[1:size + 1]) + penalty @ beta
+        return r[0], r[0] / 2 + beta @ penalty @ beta / 2, gradient, np.array(r[size + 1:]).reshape(size, size) + penalty
+
+    try:
+        mean = data.agg(F.avg("y")).first()[0]
+        beta = np.zeros(size)
+        beta[0] = math.log(mean) if mean else 0.0
+        deviance, value, gradient, second = look(beta) if mean else (None, 0.0, np.zeros(size), np.eye(size))
+        while np.abs(gradient).max() > tol * (mean or 1.0):
+            step = np.linalg.solve(second, gradient)
+            found = look(beta - step)
+            while not found[1] <= value and np.abs(step).max() > tol:
+                step = step / 2
+                found = look(beta - step)
+            if np.abs(step).max() <= tol:
+                break
+            beta = beta - step
+            deviance, value, gradient, second = found
+    finally:
+        data.unpersist()
+    out = [(term, float(b), deviance) for term, b in zip(["intercept", *xs], beta) if mean]
     return rows.sparkSession.createDataFrame(out, "term string, coef double, deviance double")
 
 
@@ -290,7 +321,7 @@ def volume_count_regression(spark: SparkSession, root: str) -> DataFrame:
     bars = load_bars(spark, root)
     feats = signal_features_from_returns(daily_returns_from_bars(bars), "by_symbol")
     rows = (feats.join(bars.select("symbol", "trade_date", "volume"), ["symbol", "trade_date"])
-            .filter(F.col("volume").isNotNull())
+            .filter(F.col("volume") >= 0)
             .select((F.col("volume") / 1000.0).alias("y"), F.abs("daily_return").alias("abs_return"), "slow_vol"))
     return count_regression(rows, "y", ["abs_return", "slow_vol"])
 
@@ -364,10 +395,8 @@ def agreement(pairs: DataFrame, a: str, b: str) -> DataFrame:
     hom = 1.0 if ha == 0 else mi / ha
     com = 1.0 if hb == 0 else mi / hb
     v = 0.0 if hom + com == 0 else 2 * hom * com / (hom + com)
-    tk = sum(c * c for _, _, c in cells) - n
-    pk = sum(x * x for x in rb.values()) - n
-    qk = sum(x * x for x in ra.values()) - n
-    fm = math.sqrt(tk / pk) * math.sqrt(tk / qk) if tk and pk and qk else 0.0
+    either = math.sqrt(sum_a * sum_b)
+    fm = sum_ij / either if either else 0.0  # pairs together in both groupings, over the geometric mean of each one's
     schema = ("adjusted_rand double, mutual_info double, normalized_mi double, homogeneity double, "
               "completeness double, v_measure double, fowlkes_mallows double")
     return pairs.sparkSession.createDataFrame([(ari, mi, nmi, hom, com, v, fm)], schema)
@@ -409,7 +438,8 @@ def summary_term_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def topics(docs: DataFrame, id_col: str, text_col: str, k: int = 10, seed: int = 0) -> DataFrame:
     tokens = docs.select(id_col, F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0).alias("t"))
-    cv = CountVectorizer(inputCol="t", outputCol="features").fit(tokens)
+    terms = tokens.select(F.explode("t")).distinct().count()
+    cv = CountVectorizer(inputCol="t", outputCol="features", vocabSize=max(terms, 1)).fit(tokens)
     counts = cv.transform(tokens)
     model = LDA(k=k, seed=seed, maxIter=50, optimizer="online").fit(counts)
     mix = model.transform(counts).select(id_col, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
@@ -604,52 +634,3 @@ def explanations(train: DataFrame, test: DataFrame, repeats: int = 5, grid: int
     return imp.select(F.lit("importance").alias("kind"), F.col("_feature").alias("name"), "mean", "std").unionByName(
         pds.select(F.lit("pd").alias("kind"), F.col("fast_close").cast("string").alias("name"), "mean",
                    F.lit(None).cast("double").alias("std")))
-
-
-def model_ensembles(spark: SparkSession, root: str) -> DataFrame:
-    return ensembles(*_split(spark, root))
-
-
-def model_explanations(spark: SparkSession, root: str) -> DataFrame:
-    return explanations(*_split(spark, root))
-
-
-def explanations(train: DataFrame, test: DataFrame, repeats: int = 5, grid: int = 20, seed: int = 0) -> DataFrame:
-    """Permutation importance of each feature and partial dependence of the buy probability on fast_close.
-
-    All permuted copies of the test rows are scored in one pass: each copy
-    swaps one feature's values between rows by a seeded hash order, joined on
-    rank.
-    """
-    model = fit_forest(train)
-    base = test.select("seq", "target", *FEATURES).persist()
-    n = base.count()
-    ranked = rank_in_group(base.withColumn("_all", F.lit(0)), ["_all"], ["seq"], "_r").drop("_all")
-    copies = []
-    for f in FEATURES:
-        for rep in range(repeats):
-            h = F.xxhash64(F.lit(seed), F.lit(rep), F.lit(f), F.col("seq"))
-            donor = rank_in_group(ranked.select(F.lit(0).alias("_all"), "seq", F.col(f).alias("_v"),
-                                                h.alias("_h")), ["_all"], ["_h", "seq"], "_r").select("_r", "_v")
-            swapped = ranked.join(donor, "_r").select("seq", "target", *[F.col("_v").alias(c) if c == f else F.col(c)
-                                                                        for c in FEATURES])
-            copies.append(swapped.withColumn("_feature", F.lit(f)).withColumn("_rep", F.lit(rep)))
-    allc = copies[0]
-    for c in copies[1:]:
-        allc = allc.unionByName(c)
-    base_acc = score(model, base).agg(F.avg(F.when(F.col("predicted") == F.col("target"), 1.0)
-                                            .otherwise(0.0))).first()[0]
-    acc = (score(model, allc).groupBy("_feature", "_rep")
-           .agg(F.avg(F.when(F.col("predicted") == F.col("target"), 1.0).otherwise(0.0)).alias("a")))
-    imp = acc.groupBy("_feature").agg(F.avg(F.lit(base_acc) - F.col("a")).alias("mean"),
-                                      F.stddev_pop(F.lit(base_acc) - F.col("a")).alias("std"))
-    st = base.agg(F.min("fast_close").alias("lo"), F.max("fast_close").alias("hi")).first()
-    values = list(np.linspace(st["lo"], st["hi"], grid))
-    pds = None
-    for v in values:
-        p = score(model, base.withColumn("fast_close", F.lit(float(v))))
-        agg = p.agg(F.avg("probability").alias("mean")).select(F.lit(repr(float(v))).alias("name"), "mean")
-        pds = agg if pds is None else pds.unionByName(agg)
-    out = imp.select(F.lit("importance").alias("kind"), F.col("_feature").alias("name"), "mean", "std").unionByName(
-        pds.select(F.lit("pd").alias("kind"), "name", "mean", F.lit(None).cast("double").alias("std")))
-    return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -207,13 +208,20 @@ DEFAULT_SCREEN = ("close BETWEEN 5 AND 500 AND dollar_volume > 1000000 "
                   "AND security_type IN ('common', 'adr')")
 
 
+def null_differs(condition: str) -> str:
+    """Rewrite ``a != b`` and ``a <> b`` in an SQL condition so that a null differs from any value."""
+    operand = r"(?:'(?:[^']|'')*'|[\w.`]+)"
+    found = rf"({operand})(?:\s*(?:!=|<>)\s*({operand}))?"
+    return re.sub(found, lambda m: f"NOT ({m[1]} <=> {m[2]})" if m[2] else m[0], condition)
+
+
 def screen(bars: DataFrame, listings: DataFrame, condition: str = DEFAULT_SCREEN,
            computed: dict[str, str] | None = None) -> DataFrame:
     """Latest-day bars with listing attributes that satisfy a Spark SQL condition.
 
     ``computed`` adds named SQL expressions first (``dollar_volume`` by
-    default). A condition that is null counts as false; write
-    ``NOT (a <=> b)`` where a null side should compare as different.
+    default). A condition that is null counts as false, but ``!=`` and ``<>``
+    between names, numbers and strings are true where just one side is null.
     """
     latest = bars.agg(F.max("trade_date").alias("trade_date"))
     today = bars.join(F.broadcast(latest), "trade_date", "left_semi")
@@ -221,7 +229,7 @@ def screen(bars: DataFrame, listings: DataFrame, condition: str = DEFAULT_SCREEN
                       "symbol", "left")
     for name, expr in (computed or {"dollar_volume": "close * volume"}).items():
         rows = rows.withColumn(name, F.expr(expr))
-    return rows.filter(F.expr(condition)).select("symbol", "close", "volume", "dollar_volume", "security_type")
+    return rows.filter(F.expr(null_differs(condition))).select("symbol", "close", "volume", "dollar_volume", "security_type")
 
 
 def stock_screen_expression(spark: SparkSession, root: str) -> DataFrame:

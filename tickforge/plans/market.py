@@ -396,7 +396,10 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- per-symbol windows
 
 def drawdowns(returns: DataFrame) -> DataFrame:
-    """Close change, running wealth from compounded returns, running peak and drawdown."""
+    """Close change, running wealth from compounded returns, running peak and drawdown.
+
+    A series whose wealth is 0 from its first return on has no peak to fall from; its drawdown is null.
+    """
     w = Window.partitionBy("symbol").orderBy("trade_date")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     r = F.col("daily_return")
@@ -404,7 +407,7 @@ def drawdowns(returns: DataFrame) -> DataFrame:
                   .withColumn("wealth", F.when(r.isNotNull(), F.product(1 + r).over(run))))
     out = out.withColumn("peak", F.max("wealth").over(run))
     return out.select("symbol", "trade_date", "close_diff", "wealth", "peak",
-                      (F.col("wealth") / F.col("peak") - 1).alias("drawdown"))
+                      (F.try_divide("wealth", "peak") - 1).alias("drawdown"))
 
 
 def drawdown_by_symbol(spark: SparkSession, root: str) -> DataFrame:
@@ -518,8 +521,8 @@ def rolling_volume(bars: DataFrame, window: int = 20, min_periods: int = 10) ->
     ok = cnt >= min_periods
     n = cnt.cast("double")
     var_pop = F.var_pop(v).over(frame)
-    skew = F.when(ok & (cnt >= 3) & (var_pop > 0),
-                  F.skewness(v).over(frame) * F.sqrt(n * (n - 1)) / (n - 2))
+    adjusted = F.skewness(v).over(frame) * F.try_divide(F.sqrt(n * (n - 1)), n - 2)
+    skew = F.when(ok & (cnt >= 3), F.when(var_pop > 0, adjusted).otherwise(0.0))
     return bars.select("symbol", "trade_date", cnt.cast("int").alias("count"),
                        F.when(ok, F.avg(v).over(frame)).alias("mean"),
                        F.when(ok, F.percentile(v, 0.5).over(frame)).alias("median"),
@@ -588,24 +591,23 @@ def ewm_stats(returns: DataFrame, index_symbol: str = INDEX_SYMBOL, com: float |
     both = x.isNotNull() & y.isNotNull()
     xb, yb = F.when(both, x).otherwise(0.0), F.when(both, y).otherwise(0.0)
     x0 = F.coalesce(x, F.lit(0.0))
-    specs = [("_s0", v, h), ("_s1", x0, h), ("_s2", x0 * x0, h), ("_sw", v, h / 2.0),
+    specs = [("_s0", v, h), ("_s1", x0, h), ("_s2", x0 * x0, h), ("_sw", v, h, 2),
              ("_b0", F.when(both, 1.0).otherwise(0.0), h), ("_bx", xb, h), ("_by", yb, h),
              ("_bxx", xb * xb, h), ("_byy", yb * yb, h), ("_bxy", xb * yb, h)]
     out = decayed_sums(df, "_pos", specs, ["symbol"], count_valid=("_n", x.isNotNull()))
     both_n = Window.partitionBy("symbol").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     out = out.withColumn("_nb", F.sum(F.when(both, 1).otherwise(0)).over(both_n))
     s0, s1, s2, sw = (F.col(c) for c in ("_s0", "_s1", "_s2", "_sw"))
-    mean = F.when(s0 > 0, s1 / s0)
+    mean = F.try_divide(s1, s0)
     den = s0 * s0 - sw
-    std = F.when((F.col("_n") >= 2) & (den > 0),
-                 F.sqrt(F.greatest((s2 / s0 - (s1 / s0) * (s1 / s0)) * s0 * s0 / den, F.lit(0.0))))
-    b0 = F.col("_b0")
-    mx, my = F.col("_bx") / b0, F.col("_by") / b0
-    cxy = F.col("_bxy") / b0 - mx * my
-    cxx = F.col("_bxx") / b0 - mx * mx
-    cyy = F.col("_byy") / b0 - my * my
-    corr = F.when((F.col("_nb") >= 2) & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy))
-    return out.select("symbol", "trade_date", mean.alias("ewm_mean"), std.alias("ewm_std"), corr.alias("ewm_corr"))
+    std = F.when((F.col("_n") >= 2) & (den > 0), F.sqrt(F.greatest(
+        F.try_divide((F.try_divide(s2, s0) - mean * mean) * s0 * s0, den), F.lit(0.0))))
+    mx, my, xy, xx, yy = (F.try_divide(c, "_b0") for c in ("_bx", "_by", "_bxy", "_bxx", "_byy"))
+    cxx, cyy = xx - mx * mx, yy - my * my
+    corr = F.when((F.col("_nb") >= 2) & (cxx > 0) & (cyy > 0), F.try_divide(xy - mx * my, F.sqrt(cxx * cyy)))
+    # rows without a pair, as after the index has ended, keep the weights' proportions and so the last correlation
+    held = F.last(F.when(both, F.struct(corr.alias("c"))), ignorenulls=True).over(both_n)["c"]
+    return out.select("symbol", "trade_date", mean.alias("ewm_mean"), std.alias("ewm_std"), held.alias("ewm_corr"))
 
 
 def ewm_stats_by_symbol(spark: SparkSession, root: str) -> DataFrame:

@@ -237,10 +237,9 @@ def daily_pick_run(spark: SparkSession, root: str,
         scored = score(model, split.filter(F.col("split") == "test"))
         picks = first_picks(scored)
         picks_path = table_path(spark, "picks")
-        (picks.withColumn("_one", F.lit(1)).join(run_date.withColumn("_one", F.lit(1)), "_one")
-         .drop("_one").repartition("run_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(picks_path))
-        stored = spark.read.parquet(picks_path).join(run_date, "run_date")
+        day = f"{picks_path}/run_date={run_date.first()['run_date']}"
+        picks.write.mode("overwrite").parquet(day)  # also without picks, so a rerun never keeps old ones
+        stored = spark.read.schema(picks.schema).parquet(day)
         write_outbox(digest(stored.select("symbol"), run_date), table_path(spark, "outbox"), deliver)
         split.unpersist()
     finally:

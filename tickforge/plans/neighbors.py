@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickforge.operators.graph import connected_components
 from tickforge.operators.neighbors import knn_join, radius_pairs
 from tickforge.operators.quantiles import table_quantiles
 from tickforge.plans.bars import load_bars
@@ -40,21 +41,6 @@ def similar_symbols_knn(spark: SparkSession, root: str) -> DataFrame:
     return similar_symbols(_profiles(spark, root), read_table(spark, root, "listings"))
 
 
-def components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id reachable from each node, by repeated min-label propagation over edges."""
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        spread = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    return labels
-
-
 def dbscan(profiles: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
     """Density clusters: core points have ``min_samples`` points within ``eps`` (themselves included)."""
     pairs = cut_lineage(radius_pairs(profiles.select("symbol", *Z), "symbol", Z, eps))
@@ -62,7 +48,8 @@ def dbscan(profiles: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataF
     core = counts.filter(F.col("_n") >= min_samples).select(F.col("a").alias("node"))
     core_edges = (pairs.join(core.withColumnRenamed("node", "a"), "a", "left_semi")
                   .join(core.withColumnRenamed("node", "b"), "b", "left_semi").select("a", "b"))
-    labels = components(core_edges, core)
+    groups = connected_components(core_edges)
+    labels = core.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     ids = labels.select("label").distinct().withColumn(
         "cluster", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int"))
     core_cluster = labels.join(ids, "label").select(F.col("node").alias("symbol"), "cluster")

@@ -58,13 +58,13 @@ def ewm_features(df: DataFrame, value: str, position: str, partition_by: list[st
     specs = []
     for tag, h in (("fast", fast), ("slow", slow)):
         specs += [(f"_{tag}_s0", v, h), (f"_{tag}_s1", x0, h), (f"_{tag}_s2", x0 * x0, h),
-                  (f"_{tag}_sw", v, h / 2.0)]
+                  (f"_{tag}_sw", v, h, 2)]
     out = decayed_sums(df, position, specs, partition_by, count_valid=("_nvalid", x.isNotNull()))
     for tag in ("fast", "slow"):
         s0, s1, s2, sw = (F.col(f"_{tag}_{s}") for s in ("s0", "s1", "s2", "sw"))
-        mean = F.when(s0 > 0, s1 / s0)
+        mean = F.try_divide(s1, s0)
         den = s0 * s0 - sw
-        var = (s2 / s0 - (s1 / s0) * (s1 / s0)) * (s0 * s0) / den
+        var = F.try_divide((F.try_divide(s2, s0) - mean * mean) * (s0 * s0), den)
         std = F.when((F.col("_nvalid") >= 2) & (den > 0), F.sqrt(F.greatest(var, F.lit(0.0))))
         out = out.withColumn(f"{tag}_close", mean).withColumn(f"{tag}_vol", std)
     return out.drop("_nvalid", *[f"_{t}_{s}" for t in ("fast", "slow") for s in ("s0", "s1", "s2", "sw")])

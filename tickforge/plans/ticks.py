@@ -368,7 +368,7 @@ def time_decay_average(trades: DataFrame, halflife_s: float = 30.0) -> DataFrame
              ("_wp", F.when(has, F.col("price")).otherwise(0.0), halflife_s * US)]
     out = decayed_sums(t, "_us", specs, ["symbol", "_day"], ["trade_id"])
     return out.select("trade_id", "symbol", "trade_ts",
-                      F.when(F.col("_w") > 0, F.col("_wp") / F.col("_w")).alias("decay_price"))
+                      F.try_divide("_wp", "_w").alias("decay_price"))
 
 
 def tick_time_decay_average(spark: SparkSession, root: str) -> DataFrame:
