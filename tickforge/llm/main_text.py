@@ -145,7 +145,7 @@ def main_text(page: str | None, least: float = 0.1) -> str:
     Text length and punctuation are summed for each path from the root to the
     text and fused into one ratio. Ratios are smoothed along the tree: a path
     counts at least as much as the blocks directly inside each element around
-    it, halved for each step up, so headings, short paragraphs and lists stay
+    it, less 30 % for each step up, so headings, short paragraphs and lists stay
     with their article. Paths below ``least`` of the highest ratio are dropped.
     """
     blocks = page_blocks(page or "")
@@ -155,7 +155,7 @@ def main_text(page: str | None, least: float = 0.1) -> str:
         own[block.path].add(block)
         around[block.path[:-1]].add(block)
     ratios = {path: max([own[path].fused()] + [
-        around[path[:n]].fused() * 0.5 ** (len(path) - n)
+        around[path[:n]].fused() * 0.7 ** (len(path) - n)
         for n in range(1, len(path)) if path[:n] in around and path[n - 1] not in ("html", "body")]) for path in own}
     bound = least * max(ratios.values(), default=0)
     return "\n\n".join(b.text for b in blocks if ratios[b.path] >= bound)
