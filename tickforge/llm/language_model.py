@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.blocks import encode, item_weights, sum_values
-from tickforge.session import cut_lineage
+from tickforge.session import cut_lineage, release
 from tickforge.sources.tables import read_table
 
 #: Bytes of context.
@@ -135,6 +135,7 @@ def context_tree(counts: DataFrame) -> DataFrame:
             "node", "zeros", "ones", (top + F.log1p(F.exp(-gap)) - math.log(2)).alias("best"),
             (1 / (1 + F.exp(F.least(F.col("split") - F.col("kt"), F.lit(700.0))))).alias("own")))
         levels.append(level)
+    written = [counts, *levels]
 
     seen = F.col("zeros") + F.col("ones")
     estimate = (F.col("ones") + 0.5) / (seen + 1)
@@ -148,7 +149,10 @@ def context_tree(counts: DataFrame) -> DataFrame:
             "node", kt.alias("kt"), (F.col("_p") + F.col("_rest") * own * kt).alias("p"),
             (F.col("_rest") * (1 - own)).alias("rest"))
     scores = leaf_scores(counts, mixed, counts.count() // 200_000 + 1)
-    return scores.select(F.unhex(F.lpad(F.hex("packed"), 2 * DEPTH + 2, "0")).alias("item"), "score")
+    scores = cut_lineage(scores.select(F.unhex(F.lpad(F.hex("packed"), 2 * DEPTH + 2, "0")).alias("item"), "score"))
+    for stage in written:
+        release(stage)
+    return scores
 
 
 def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,10 +175,12 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     tokens = cut_lineage(item_weights(texts))
     total, distinct = tokens.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.count_if(F.col("weight") > 0)).first()
     spelled = encode(tokens.withColumn("token", F.col("item")), token_contexts, "token", "item", "weight", 4_000_000)
-    scores = sum_values(spelled, context_tree(item_weights(spelled)), "token",
-                        lambda t: {"score": t["score"].to_numpy()}, ["score"])
+    tree = context_tree(item_weights(spelled))
+    scores = sum_values(spelled, tree, "token", lambda t: {"score": t["score"].to_numpy()}, ["score"])
     counts = tokens.withColumnRenamed("item", "token")
-    values = scores.join(counts, "token").select(F.col("token").alias("item"), "weight", "score")
+    values = cut_lineage(scores.join(counts, "token").select(F.col("token").alias("item"), "weight", "score"))
+    for stage in (spelled, tree, tokens):
+        release(stage)
 
     def derive(t: pa.Table) -> dict[str, np.ndarray]:
         seen = t["weight"].to_numpy()
