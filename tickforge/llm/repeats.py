@@ -65,10 +65,12 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
     """Sort all suffixes by content and keep those whose neighbour starts with the same words.
 
     ``source`` is the first document with the same words in all windows of the
-    suffix, where that is another one. The sort deals rows out by range over
-    content and document, so a passage in very many documents spreads over many
-    tasks. The outermost rows of a task, whose neighbour lies in another task,
-    are kept, and their ``source`` is left open for the extension to find.
+    suffix, where that is another one. Where all neighbours have the same words
+    in all windows, the first document's own suffix has nothing left to match
+    and goes. The sort deals rows out by range over content and document, so a
+    passage in very many documents spreads over many tasks. The outermost
+    suffixes of a task, whose neighbours may lie in another task, are kept, and
+    their ``source`` is left open for the extension to find.
     """
     order = ["key", "run", "id", "doc", "first"]
     kind = suffixes.schema["id"].dataType
@@ -84,7 +86,10 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
         same = np.concatenate([[True], key[1:] == key[:-1], [True]])
         new = np.concatenate([[True], (run[1:] != run[:-1]) | ~same[1:-1]])
         leader = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-        keep = np.flatnonzero(same[:-1] | same[1:])
+        group = np.cumsum(~same[:-1])
+        mixed = np.bincount(group, np.append(False, run[1:] != run[:-1]) & same[:-1]) > 0
+        mixed[[0, -1]] = True
+        keep = np.flatnonzero((same[:-1] | same[1:]) & (mixed[group] | (doc[leader] != doc)))
         found = rows.select(["id", "doc", "first", "last"]).take(pa.array(keep))
         found = found.append_column("source", rows["id"].take(pa.array(leader[keep])))
         found = found.append_column("copied", pa.array(doc[leader[keep]] != doc[keep]))
@@ -123,11 +128,9 @@ def extend_matches(docs: DataFrame, open_ends: DataFrame, min_words: int) -> Dat
                 pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(start.astype(np.int32))],
                 [f.name for f in schema.fields])
 
-    found = cut_lineage(docs.select("id", "doc", "text").distinct().join(ranges, "doc")
+    found = cut_lineage(docs.join(ranges, "doc")
                         .select("id", "doc", "text", "ranges").mapInArrow(windows, schema))
-    holder = F.struct("id", "doc")
-    first = (found.groupBy("a", "b").agg(F.min(holder).alias("of"), F.max(holder).alias("to"))
-             .filter(F.col("of") != F.col("to")).select("a", "b", "of"))
+    first = found.groupBy("a", "b").agg(F.min(F.struct("id", "doc")).alias("of"))
     return (found.join(first, ["a", "b"]).filter(F.col("doc") != F.col("of.doc"))
             .select("doc", "start", (F.col("start") + min_words).alias("end"), F.col("of.id").alias("source")))
 
