@@ -85,6 +85,11 @@ def release(stage) -> None:
     _file_system(spark, path).delete(spark._jvm.org.apache.hadoop.fs.Path(path), True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    return _file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``."""
     return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
