@@ -315,8 +315,7 @@ def holiday_check(holidays: DataFrame, first_year: int = 2019, last_year: int =
     spark = holidays.sparkSession
     years = spark.range(first_year, last_year + 1).withColumnRenamed("id", "year")
     rules = rule_holidays(years)
-    closed = (holidays.filter((F.col("exchange") == exchange) & (F.col("session") == "closed")
-                              & F.year("holiday_date").between(first_year, last_year))
+    closed = (holidays.filter((F.col("exchange") == exchange) & (F.col("session") == "closed"))
               .select(F.col("holiday_date").alias("rule_date")).distinct().withColumn("_t", F.lit(True)))
     both = rules.join(closed, "rule_date", "full")
     return both.select("rule_date", "rule", F.coalesce("_t", F.lit(False)).alias("in_table"))
