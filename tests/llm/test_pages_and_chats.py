@@ -73,3 +73,57 @@ def test_licences_by_notice_and_by_nearest_folder(spark):
                      ("a/b/c/one.py", "GPL-3.0", "directory"), ("a/three.py", "MIT", "directory"), ("z/four.py", None, None)]
     assert {r["license"] for r in got.filter("path = 'a/two.py'").collect()} == {"Apache-2.0", "MIT"}
     assert licenses.find_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+MIT = """Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+BSD = """Copyright (c) 2020, A. Writer. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+
+GPL = """    A program that does things. Copyright (C) 2020  A. Writer
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version %s of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+
+
+def test_licence_texts_in_any_layout(spark):
+    notice = "Our project is released under the MIT License."
+    around = "Here we tell how to build it, and how to run it on your own machine. "
+    texts = {"MIT": [MIT, " ".join(MIT.split()), notice, around * 3 + notice + " " + around * 3], "BSD-3-Clause": [BSD],
+             "GPL-3.0": [GPL % 3], "GPL-2.0": [GPL % 2], None: [around, "the software of the university"]}
+    rows = [(spdx, t) for spdx, ts in texts.items() for t in ts]
+    for n in (100,):
+        # made-up files of common words and one word of their own
+        others = spark.range(n).selectExpr("'other' as want", "concat('our project is the way to build it under a roof w', id) as text")
+        files = spark.createDataFrame(rows, "want string, text string").union(others)
+        got = licenses.scan_notices(files).collect()
+        assert [(r["want"], r["notice"]["license"]) for r in got if r["want"] != "other"] == [(w, w) for w, _ in rows]
+        assert {r["notice"]["license"] for r in got if r["want"] == "other"} == {None}

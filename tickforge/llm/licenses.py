@@ -6,7 +6,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -75,48 +79,93 @@ def term_weights(files: DataFrame, vocabulary: list[str], text: str = "text") ->
     return {t: math.log((n + 1) / (held.get(t, 0) + 1)) + 1 for t in wanted}, math.log((n + 1) / 2) + 1
 
 
+class _Matcher:
+    """Finds the run of words in a text that is closest to any template."""
+
+    def __init__(self, templates: list[tuple[str, str]], idf: dict[str, float], unknown: float):
+        self.idf, self.unknown = idf, unknown
+        self.templates = [(spdx, len(terms(x))) for spdx, x in templates]
+        vectors = [_unit(Counter(terms(x)), idf, unknown) for _, x in templates]
+        told = sorted({t for v in vectors for t in v})
+        self.number = {t: i for i, t in enumerate([*told, *(idf.keys() - set(told))])}
+        self.weights = np.array([idf.get(t, unknown) for t in self.number] + [unknown])
+        self.vectors = np.array([[v.get(t, 0.0) for t in told] + [0.0] for v in vectors])
+
+    def best(self, content: str, least: float) -> tuple[str | None, float, int]:
+        """Licence, cosine and line number of the closest run: as long as the template, or of whole lines.
+
+        Only runs whose words cannot reach ``least`` are passed over.
+        """
+        lines = [terms(line) for line in content.split("\n")]
+        words = list(chain.from_iterable(lines))
+        found = (None, 0.0, 0)
+        if not words:
+            return found
+        ids = np.fromiter(map(self.number.get, words, repeat(len(self.number))), np.int64, len(words))
+        weight = self.weights[ids]
+        told = np.minimum(ids, self.vectors.shape[1] - 1)
+        held = np.bincount(told, minlength=self.vectors.shape[1]) > 0
+        reach = np.sqrt((self.vectors ** 2 * held).sum(axis=1))  # no run of these words comes closer
+        if reach.max() < least:
+            return found
+        squares = np.concatenate([[0.0], np.cumsum(weight ** 2)])
+        ends = np.cumsum(list(map(len, lines)))
+        line_end = np.unique(ends[ends > 0])
+        line_start = np.concatenate([[0], line_end[:-1]])
+        for k in np.argsort(-reach, kind="stable"):
+            if reach[k] < max(least, found[1]):
+                break
+            spdx, size = self.templates[k]
+            start = np.arange(max(1, len(words) - size + 1))
+            runs = [(start, np.minimum(start + size, len(words))), (line_start, line_end)]
+            for more in range(1, len(line_end)):
+                a, b = line_start[:-more], line_end[more:]
+                short = b - a <= size + 3
+                if not short.any():
+                    break
+                runs.append((a[short], b[short]))
+            start, end = (np.concatenate(x) for x in zip(*runs))
+            dots = np.concatenate([[0.0], np.cumsum(weight * self.vectors[k][told])])
+            # repeated words only lengthen a run's vector, so this is never below its cosine
+            bound = (dots[end] - dots[start]) / np.sqrt(squares[end] - squares[start])
+            hopeful = np.flatnonzero(bound >= max(least, found[1]))
+            for i in hopeful[np.argsort(-bound[hopeful], kind="stable")]:
+                if bound[i] <= found[1]:
+                    break
+                counts, cosine = Counter(words[start[i]:end[i]]), float(bound[i])
+                if len(counts) < end[i] - start[i]:
+                    once = squares[end[i]] - squares[start[i]]
+                    again = sum((n * n - n) * self.idf.get(t, self.unknown) ** 2 for t, n in counts.items() if n > 1)
+                    cosine *= math.sqrt(once / (once + again))
+                if cosine >= least and cosine > found[1]:
+                    found = (spdx, cosine, int(np.searchsorted(ends, start[i], side="right")))
+        return found
+
+
 def scan_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: str = "text",
                  name: str = "notice", least: float = 0.6) -> DataFrame:
-    """Add the best match of each file's lines to the licence templates, as a struct column.
+    """Add the best match of each file's words to the licence templates, as a struct column.
 
-    Lines and templates are sparse TF-IDF vectors; the closest template by
-    cosine counts if it reaches ``least``. Every line with two of the terms that
-    weigh most in the templates is compared, alone and with the lines after it
-    up to the template's length, as headers break notices over lines. Null and
-    empty texts have no notice.
+    Runs of words and templates are sparse TF-IDF vectors; the closest template
+    by cosine counts if it reaches ``least``. Compared are all runs as long as
+    the template, wherever they start, as notices stand inside longer lines and
+    break over several, and whole lines, as titles are shorter. ``line`` is the
+    one in which the match starts. Texts without a notice have similarity 0.
     """
     idf, unknown = term_weights(files, sorted({t for _, x in templates for t in terms(x)}), text)
-    vectors = [(spdx, _unit(Counter(terms(x)), idf, unknown), len(terms(x))) for spdx, x in templates]
-    telling = {t for _, v, _ in vectors for t, w in v.items() if w >= 0.3}
-    hint = re.compile(rf"(?<![a-z])(?:{'|'.join(sorted(map(re.escape, telling), key=len, reverse=True))})(?![a-z])", re.I)
     files = files.drop(name)
     schema = T.StructType([*files.schema.fields, T.StructField(name, NOTICE, False)])
     kind = pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("line", pa.string())])
 
-    def best(content: str) -> dict:
-        found = {"license": None, "similarity": 0.0, "line": None}
-        lines = content.split("\n")
-        for i, line in enumerate(lines):
-            if len({m.lower() for m in hint.findall(line)}) < 2:
-                continue
-            for spdx, vector, size in vectors:
-                words, j = terms(line), i + 1
-                while len(words) < size and j < len(lines):
-                    more = terms(lines[j])
-                    if len(words) + len(more) > size + 3:
-                        break
-                    words, j = words + more, j + 1
-                if not vector.keys() & set(words):
-                    continue
-                for part in (terms(line), words):
-                    cosine = sum(w * vector.get(t, 0.0) for t, w in _unit(Counter(part), idf, unknown).items())
-                    if cosine > found["similarity"]:
-                        found = {"license": spdx, "similarity": cosine, "line": line}
-        return found if found["similarity"] >= least else {"license": None, "similarity": found["similarity"], "line": None}
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _Matcher(templates, idf, unknown)
+
+        def notice(content: str) -> dict:
+            spdx, cosine, line = matcher.best(content, least)
+            return {"license": spdx, "similarity": cosine, "line": content.split("\n")[line] if spdx else None}
+
         for batch in batches:
-            yield batch.append_column(name, pa.array([best(t.as_py() or "") for t in batch.column(text)], kind))
+            yield batch.append_column(name, pa.array([notice(t.as_py() or "") for t in batch.column(text)], kind))
 
     return files.mapInArrow(scan, schema)
 
