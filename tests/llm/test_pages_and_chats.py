@@ -114,13 +114,13 @@ GPL = """    A program that does things. Copyright (C) 2020  A. Writer
     GNU General Public License for more details."""
 
 
-def test_licence_texts_in_any_layout(spark):
+def test_licence_texts_in_any_layout_and_among_many_files(spark):
     notice = "Our project is released under the MIT License."
     around = "Here we tell how to build it, and how to run it on your own machine. "
     texts = {"MIT": [MIT, " ".join(MIT.split()), notice, around * 3 + notice + " " + around * 3], "BSD-3-Clause": [BSD],
              "GPL-3.0": [GPL % 3], "GPL-2.0": [GPL % 2], None: [around, "the software of the university"]}
     rows = [(spdx, t) for spdx, ts in texts.items() for t in ts]
-    for n in (100,):
+    for n in (100, 20_000):
         # made-up files of common words and one word of their own
         others = spark.range(n).selectExpr("'other' as want", "concat('our project is the way to build it under a roof w', id) as text")
         files = spark.createDataFrame(rows, "want string, text string").union(others)

@@ -61,22 +61,32 @@ def _unit(counts: Counter, idf: dict[str, float], unknown: float) -> dict[str, f
     return {t: v / norm for t, v in vector.items()}
 
 
-def term_weights(files: DataFrame, vocabulary: list[str], text: str = "text") -> tuple[dict[str, float], float]:
-    """Inverse document frequency over all files: of each template term, and of a term found in one file."""
-    wanted = set(vocabulary)
+def term_weights(files: DataFrame, text: str = "text", rare: float = 0.001) -> tuple[dict[str, float], float]:
+    """Inverse document frequency over all files: of each common term, and of all others.
 
+    Terms in at most ``rare`` of the files weigh the same. So weights follow a
+    term's share of the files, not their number, and the common terms stay few
+    however many files there are.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"term": pa.array(found.keys(), pa.string()),
+                                               "n": pa.array(found.values(), pa.int64())})
+
         found: Counter = Counter()
         for batch in batches:
             for t in batch.column(text):
-                found.update(wanted.intersection(terms(t.as_py() or "")))
-        yield pa.RecordBatch.from_pydict({"term": pa.array(found.keys(), pa.string()),
-                                          "n": pa.array(found.values(), pa.int64())})
+                found.update(set(terms(t.as_py() or "")))
+                if len(found) > 1_000_000:
+                    yield rows()
+                    found.clear()
+        yield rows()
 
-    seen = files.select(text).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
     n = files.count()
-    held = {r["term"]: r["n"] for r in seen.collect()}  # at most one row per template term
-    return {t: math.log((n + 1) / (held.get(t, 0) + 1)) + 1 for t in wanted}, math.log((n + 1) / 2) + 1
+    seen = files.select(text).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    least = max(1.0, rare * n)
+    common = seen.filter(F.col("n") > least).collect()  # at most 1 / rare times the mean number of terms in a file
+    return {r["term"]: math.log((n + 1) / (r["n"] + 1)) + 1 for r in common}, math.log((n + 1) / (least + 1)) + 1
 
 
 class _Matcher:
@@ -152,7 +162,7 @@ def scan_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     break over several, and whole lines, as titles are shorter. ``line`` is the
     one in which the match starts. Texts without a notice have similarity 0.
     """
-    idf, unknown = term_weights(files, sorted({t for _, x in templates for t in terms(x)}), text)
+    idf, unknown = term_weights(files, text)
     files = files.drop(name)
     schema = T.StructType([*files.schema.fields, T.StructField(name, NOTICE, False)])
     kind = pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("line", pa.string())])
