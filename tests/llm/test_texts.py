@@ -162,6 +162,14 @@ def test_base_score_counts_and_model_is_a_distribution(spark, corpus):
     assert sum(p.values()) == pytest.approx(1) and p[49] > 0.8 > p[50] > p[51]
 
 
+def test_model_score_depends_on_the_order_of_words(spark):
+    text = "red fox ran home " * 50
+    rows = [(i, text, True) for i in range(5)] + [(5, text, False), (6, " ".join(sorted(text.split())), False), (6, "", False)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), "train").collect()
+    score = {(r["doc_id"], r["n_tokens"]): r["score"] for r in got}
+    assert len(got) == 8 and score[5, 201] > score[6, 201] + 10 and score[5, 201] == pytest.approx(score[0, 201])
+
+
 def test_mixture_reaches_target_weights(spark):
     rows = [(i, "x" * 10, "big") for i in range(6000)] + [(i, "x" * 10, "small") for i in range(6000, 8000)]
     rows += [(9000, None, "empty"), (9001, "", None)]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge.llm.blocks import encode, item_weights, sum_values
 from tickforge.session import cut_lineage, release
@@ -26,14 +29,104 @@ def text_tokens(text: bytes) -> dict[bytes, int]:
     return {**Counter(text.lower().split()), END: 1}
 
 
-def token_contexts(token: bytes) -> dict[bytes, int]:
-    """Each byte of a token behind its context, the ``DEPTH`` bytes before it.
+def running_text(text: bytes) -> bytes:
+    """The words of a text, lower-cased in A-Z, with a space behind each, then a line break."""
+    return b" ".join([*text.lower().split(), b"\n"])
 
-    A word ends with a space and the end token is a line break. Contexts reach
-    back to the start of the token, and zeros fill what is missing.
+
+def byte_contexts(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts behind the ``DEPTH`` bytes before it, packed into a number; zeros stand before a text."""
+    raw = np.frombuffer(b"".join(bytes(DEPTH) + t for t in texts), np.uint8)
+    packed = np.zeros(len(raw) - DEPTH, np.int64)
+    for i in range(DEPTH + 1):
+        packed <<= 8
+        packed |= raw[i:len(packed) + i]
+    ends = np.cumsum([len(t) + DEPTH for t in texts])[:-1] - DEPTH
+    keep = np.ones(len(packed), bool)
+    keep[ends[:, None] + np.arange(DEPTH)] = False
+    return packed[keep]
+
+
+def portions(texts: Iterable[bytes], size: int = 2_000_000) -> Iterator[list[bytes]]:
+    """Texts in lists of about ``size`` bytes, which bound the memory for their contexts."""
+    held, n = [], 0
+    for t in texts:
+        held.append(t)
+        n += len(t)
+        if n >= size:
+            yield held
+            held, n = [], 0
+    if held:
+        yield held
+
+
+def add_up(packed: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers and their summed weights."""
+    distinct, at = np.unique(packed, return_inverse=True)
+    return distinct, np.bincount(at, weight, len(distinct)).astype(np.int64)
+
+
+def context_blocks(rows: DataFrame, size: int = 32_000_000) -> DataFrame:
+    """Write running texts in blocks of ``size`` bytes, and each block's distinct contexts once.
+
+    Expects ``key``, ``text`` and ``weight`` (0 or 1). A row of the result is a
+    text (numbered by ``row``) or a context of a block (``packed``, with the
+    sum of ``weight`` over its occurrences).
     """
-    line = bytes(DEPTH) + (token + b" " if token else b"\n")
-    return Counter([line[i:i + DEPTH + 1] for i in range(len(line) - DEPTH)])
+    kind = T.StructType([rows.schema["key"], *T.StructType.fromDDL(
+        "block long, row long, text binary, packed long, weight long").fields])
+    names = [f.name for f in kind.fields]
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = row = TaskContext.get().partitionId() << 32
+        found, held, kind_of_key = [], 0, None
+
+        def contexts() -> pa.RecordBatch:
+            packed, weight = add_up(*(np.concatenate(x) for x in zip(*found)))
+            n = len(packed)
+            return pa.RecordBatch.from_arrays([pa.nulls(n, kind_of_key), pa.array(np.full(n, block)), pa.nulls(n, pa.int64()),
+                                               pa.nulls(n, pa.binary()), pa.array(packed), pa.array(weight)], names)
+
+        for batch in batches:
+            keys, weights, start = batch.column("key"), batch.column("weight"), 0
+            kind_of_key = keys.type
+            for texts in portions(running_text(t.as_py()) for t in batch.column("text")):
+                n = len(texts)
+                used = weights.slice(start, n)
+                yield pa.RecordBatch.from_arrays([keys.slice(start, n), pa.array(np.full(n, block)), pa.array(np.arange(row, row + n)),
+                                                  pa.array(texts, pa.binary()), pa.nulls(n, pa.int64()), used], names)
+                for w in (0, 1):
+                    part = [t for t, x in zip(texts, used.to_pylist()) if x == w]
+                    if part:
+                        packed, times = np.unique(byte_contexts(part), return_counts=True)
+                        found.append((packed, times * w))
+                start, row, held = start + n, row + n, held + sum(map(len, texts))
+                if held >= size:
+                    yield contexts()
+                    block, found, held = block + 1, [], 0
+        if found:
+            yield contexts()
+
+    return cut_lineage(rows.select("key", "text", "weight").mapInArrow(blocks, kind))
+
+
+def sum_contexts(blocks: DataFrame, tree: DataFrame) -> DataFrame:
+    """The summed ``score`` of all bytes of each text, from the score of every context."""
+    packed = F.conv(F.hex("item"), 16, 10).cast("long")
+    lists = (blocks.filter("packed is not null").select("block", "packed")
+             .join(tree.select(packed.alias("packed"), "score"), "packed").select(F.col("block").alias("of"), "packed", "score"))
+    schema = T.StructType([blocks.schema["key"], *T.StructType.fromDDL("row long, score double").fields])
+
+    def add(left: pa.Table, right: pa.Table) -> pa.Table:
+        known, score = right["packed"].combine_chunks(), right["score"].to_numpy()
+        sums = []
+        for texts in portions(t.as_py() for t in left["text"]):
+            at = pc.index_in(pa.array(byte_contexts(texts)), value_set=known).to_numpy()
+            sums.append(np.add.reduceat(score[at], np.cumsum([0, *map(len, texts)])[:-1]))
+        return pa.table([left["key"], left["row"], pa.array(np.concatenate(sums))], ["key", "row", "score"])
+
+    texts = blocks.filter("packed is null").select("block", "key", "row", "text")
+    return texts.groupBy("block").cogroup(lists.groupBy("of")).applyInArrow(add, schema)
 
 
 def log_gamma(x, log):
@@ -159,10 +252,9 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     """Log10-probability of every text under a byte model learned from the rows where ``train`` is true.
 
     Tokens are words between ASCII white space, lower-cased in A-Z, then one
-    end token. The model predicts the bytes of each token in turn from the
-    bytes before them in the token, so a token costs the same wherever it
-    stands and each distinct one is scored once. Divided by the bytes of a
-    text, the negative score is its code length per byte.
+    end token. The model predicts each byte of the running text from the bytes
+    before it, across word borders. Divided by the bytes of a text, the negative
+    score is its code length per byte.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (a unigram word model with one added to
@@ -171,26 +263,25 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).cast("binary").alias("text"),
                        F.coalesce(F.col(train), F.lit(False)).cast("long").alias("weight"))
-    texts = encode(rows, text_tokens, "key", "text", "weight")
+    blocks = context_blocks(rows)
+    counts = blocks.filter("packed is not null").groupBy("packed").agg(F.sum("weight").alias("weight"))
+    item = F.unhex(F.lpad(F.hex("packed"), 2 * DEPTH + 2, "0"))
+    tree = context_tree(counts.select(item.alias("item"), "weight"))
+    scores = cut_lineage(sum_contexts(blocks, tree))
+    release(tree)
+    texts = encode(blocks.filter("packed is null"), text_tokens, "row", "text", "weight")
+    release(blocks)
     tokens = cut_lineage(item_weights(texts))
     total, distinct = tokens.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.count_if(F.col("weight") > 0)).first()
-    spelled = encode(tokens.withColumn("token", F.col("item")), token_contexts, "token", "item", "weight", 4_000_000)
-    tree = context_tree(item_weights(spelled))
-    scores = sum_values(spelled, tree, "token", lambda t: {"score": t["score"].to_numpy()}, ["score"])
-    counts = tokens.withColumnRenamed("item", "token")
-    values = cut_lineage(scores.join(counts, "token").select(F.col("token").alias("item"), "weight", "score"))
-    for stage in (spelled, tree, tokens):
-        release(stage)
 
     def derive(t: pa.Table) -> dict[str, np.ndarray]:
         seen = t["weight"].to_numpy()
-        return {"n_known": (seen > 0).astype(float), "score": t["score"].to_numpy(),
-                "base_score": np.log10((seen + 1) / (total + distinct + 1))}
+        return {"n_known": (seen > 0).astype(float), "base_score": np.log10((seen + 1) / (total + distinct + 1))}
 
-    found = sum_values(texts, values, "key", derive, ["n_known", "base_score", "score"])
-    return found.select(F.col("key").alias(key), F.col("n_items").alias("n_tokens"),
-                        F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                        "base_score", "score")
+    found = sum_values(texts, tokens, "row", derive, ["n_known", "base_score"])
+    return found.join(scores, "row").select(
+        F.col("key").alias(key), F.col("n_items").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
