@@ -21,6 +21,15 @@ def test_article_without_its_surroundings():
         "A point.", "Another", "cell", "next"]
 
 
+def test_long_blocks_do_not_displace_paragraphs():
+    paragraphs = "".join(f"<p>{i} {'some words of text, ' * 5}{'and more ' * 20}</p>" for i in range(10))
+    for long in ("<blockquote>%s</blockquote>", "<ul><li>%s</li></ul>", "<table><tr><td>%s</table>", "<pre>%s</pre>"):
+        for around in ("<article>%s</article>", "<div class='post'>%s</div>"):
+            for times in (20, 400):
+                page = around % (paragraphs + long % ("A long one, with many marks; and so on, to the end of it. " * times))
+                assert len(main_text.main_text(page).split("\n\n")) == 11
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain <text"), (4, "<p>cut <b>off"), (5, "<!-- open"), (6, "<nav>only</nav>"),
              (7, "<p>" + "long, text. " * 50_000), (7, "<div title='a>b'>x</div>")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -67,8 +68,13 @@ class Ratio:
         self.linked += block.linked
 
     def fused(self) -> float:
-        """Characters per block, raised by punctuation marks per block, lowered by the share of links."""
-        return self.chars / self.blocks * (1 + self.marks / self.blocks) * (1 - min(1, self.linked / self.chars))
+        """Characters per block, up to doubled by punctuation, lowered by the share of links.
+
+        Beyond 200 characters only the logarithm grows, so one long block does not outweigh ordinary paragraphs.
+        """
+        size = self.chars / self.blocks
+        size = size if size <= 200 else 200 * (1 + math.log(size / 200))
+        return size * (1 + min(1, 50 * self.marks / self.chars)) * (1 - min(1, self.linked / self.chars))
 
 
 @dataclass
@@ -146,7 +152,8 @@ def main_text(page: str | None, least: float = 0.1) -> str:
     text and fused into one ratio. Ratios are smoothed along the tree: a path
     counts at least as much as the blocks directly inside each element around
     it, less 30 % for each step up, so headings, short paragraphs and lists stay
-    with their article. Paths below ``least`` of the highest ratio are dropped.
+    with their article. Paths below ``least`` of the highest ratio are dropped,
+    but none beside a path of an article element that is kept.
     """
     blocks = page_blocks(page or "")
     own: dict[tuple, Ratio] = defaultdict(Ratio)
@@ -158,7 +165,10 @@ def main_text(page: str | None, least: float = 0.1) -> str:
         around[path[:n]].fused() * 0.7 ** (len(path) - n)
         for n in range(1, len(path)) if path[:n] in around and path[n - 1] not in ("html", "body")]) for path in own}
     bound = least * max(ratios.values(), default=0)
-    return "\n\n".join(b.text for b in blocks if ratios[b.path] >= bound)
+    kept = {path for path in own if ratios[path] >= bound}
+    homes = {path[:path.index("article")] for path in kept if "article" in path}
+    return "\n\n".join(b.text for b in blocks if b.path in kept or (
+        "article" in b.path and b.path[:b.path.index("article")] in homes))
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", name: str = "text") -> DataFrame:
