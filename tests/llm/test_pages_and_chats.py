@@ -30,6 +30,15 @@ def test_long_blocks_do_not_displace_paragraphs():
                 assert len(main_text.main_text(page).split("\n\n")) == 11
 
 
+def test_wrappers_named_like_surroundings_keep_their_article():
+    text = "<p>" + "An article of some length, in a wrapper. " * 10 + "</p>"
+    want = main_text.main_text(text)
+    for page in (f"<div class='content with-sidebar'>{text}</div>", f"<div class='has-comments'>{text}</div>",
+                 f"<form action='/'>{text}<button>Go</button><select><option>One</select></form>",
+                 f"<div class='sidebar'><article>{text}</article></div>"):
+        assert main_text.main_text(f"<body>{page}<div class='ad-box'>Buy, now.</div></body>") == want
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain <text"), (4, "<p>cut <b>off"), (5, "<!-- open"), (6, "<nav>only</nav>"),
              (7, "<p>" + "long, text. " * 50_000), (7, "<div title='a>b'>x</div>")]

@@ -35,11 +35,14 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "option": ({"option"}, {"select"})}
 
 #: Elements and names (in class, id or role) of what surrounds an article.
-ASIDE = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"}
+ASIDE = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"}
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|header|footer|primary|secondary|social|cookie|post|article)[_-])*"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|overlay|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|teaser|toolbar|topbar|(?:site|page)[_-]header|widgets?)(?:$|[\s_-])", re.I)
+    r"sidebar|signup|social|sponsor\w*|subscribe|teaser|toolbar|topbar|(?:site|page)[_-]header|widgets?)"
+    r"(?:[_-](?:area|banner|bar|block|box|buttons?|container|form|inner|items?|links?|list|menu|notice|posts?|section|slot|"
+    r"unit|widget|wrap|wrapper|\d+))*(?=\s|$)", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 PUNCTUATION = re.compile(r"[.,;:!?…、。，？！؟،।]")
@@ -51,6 +54,7 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int
+    aside: tuple[int, ...] = ()  # the elements around it that look like surroundings
 
 
 @dataclass
@@ -79,8 +83,10 @@ class Ratio:
 
 @dataclass
 class _Reader:
-    """Walks the tokens of a page and collects its blocks, leaving out what names itself as no article."""
-    stack: list[tuple[str, str, bool]] = field(default_factory=list)  # tag, step of the path, whether left out
+    """Walks the tokens of a page and collects its blocks, marking what names itself as no article."""
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = field(default_factory=list)  # tag, step, left out, asides around
+    named: set[int] = field(default_factory=set)  # asides by name only, and forms
+    asides: int = 0
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -88,7 +94,8 @@ class _Reader:
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(s for _, s, _ in self.stack if s), text, self.linked))
+            self.blocks.append(Block(tuple(s for _, s, *_ in self.stack if s), text, self.linked,
+                                     self.stack[-1][3] if self.stack else ()))
         self.parts, self.linked = [], 0
 
     def open(self, tag: str, rest: str) -> None:
@@ -99,11 +106,19 @@ class _Reader:
         for kind in ends:
             self.close(kind, borders)
         names = " ".join("".join(m) for m in NAMED.findall(rest))
-        inside = any(t in ("article", "main") for t, _, _ in self.stack)
-        out = bool(self.stack and self.stack[-1][2]) or tag in ASIDE or tag == "header" and not inside or (
-            tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
+        inside = any(t in ("article", "main") for t, *_ in self.stack)
+        out, around = self.stack[-1][2:] if self.stack else (False, ())
+        strict = tag in ASIDE or tag == "header" and not inside
+        if strict or tag == "form" or tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names):
+            if tag in INLINE or tag in ("button", "select"):
+                out = True
+            else:
+                self.asides += 1
+                around = (*around, self.asides)
+                if not strict:
+                    self.named.add(self.asides)
         step = "" if tag in INLINE else f"{tag}.{names.split()[0]}" if names.split() and tag == "div" else tag
-        self.stack.append((tag, step, out))
+        self.stack.append((tag, step, out, around))
 
     def close(self, tag: str, borders: set[str] | tuple = ()) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -122,12 +137,32 @@ class _Reader:
             return
         text = html.unescape(raw)
         self.parts.append(text)
-        if any(t == "a" for t, _, _ in self.stack):
+        if any(t == "a" for t, *_ in self.stack):
             self.linked += len(text.strip())
 
 
+def without_asides(blocks: list[Block], named: set[int]) -> list[Block]:
+    """Leave out surroundings, but not an element that holds the article.
+
+    That is one with most of the text of the page's articles (else of its main
+    element, else of the page) and ten times as much of it as stands outside all
+    surroundings. Where no article is marked, only elements in ``named`` can be it.
+    """
+    home = next((t for t in ("article", "main") if any(t in b.path for b in blocks)), None)
+    held: dict[int, int] = defaultdict(int)
+    total = free = 0
+    for block in blocks:
+        if home is None or home in block.path:
+            total += len(block.text)
+            free += 0 if block.aside else len(block.text)
+            for i in block.aside:
+                held[i] += len(block.text)
+    wraps = {i for i, n in held.items() if n > total / 2 and n > 10 * free and (home or i in named)}
+    return [b for b in blocks if wraps.issuperset(b.aside)]
+
+
 def page_blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in order, without scripts, styles and parts named as surroundings."""
+    """The blocks of text of a page in order, without scripts, styles and surroundings."""
     reader = _Reader()
     for token in TOKEN.finditer(page):
         tag = (token["tag"] or "").lower()
@@ -142,7 +177,7 @@ def page_blocks(page: str) -> list[Block]:
         elif tag and tag not in VOID and not token["rest"].endswith("/"):
             reader.open(tag, token["rest"])
     reader.end_block()
-    return reader.blocks
+    return without_asides(reader.blocks, reader.named)
 
 
 def main_text(page: str | None, least: float = 0.1) -> str:
