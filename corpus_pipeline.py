@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.benchmark_overlap import find_benchmark_passages
+from tickforge.llm.benchmark_overlap import WORD, find_benchmark_passages
 from tickforge.llm.mixing import mix_sources
 from tickforge.llm.quality import judge_quality
 from tickforge.llm.repeats import remove_repeats
@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row from a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    items = read_table(spark, sf_dir, "benchmark").filter(F.regexp_count("text", F.lit(WORD.pattern)) >= 10)
+    found = find_benchmark_passages(docs, items)
     return found.filter(F.col("overlap")["n_hit"] == 0).select(docs.columns)
 
 

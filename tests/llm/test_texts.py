@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickforge.llm import benchmark_overlap, language_model, mixing, quality, repeats, simhash
 
 DOCS = "doc_id long, text string, source string"
@@ -143,6 +144,14 @@ def test_benchmark_windows_and_offsets(spark, corpus):
         assert again == [words[j] for j in sorted(hit)]
 
 
+def test_short_benchmark_answers_drop_no_document(spark, tmp_path):
+    ten = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([("q1", "Paris"), ("q2", ten)], "item_id string, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "We went to Paris.", "s"), (2, f"So: {ten}!", "s")], DOCS)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_base_score_counts_and_model_is_a_distribution(spark, corpus):
     rows = [(i, t, i is not None and i % 4 > 0) for i, t, _ in corpus]
     got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), "train")
