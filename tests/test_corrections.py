@@ -133,5 +133,5 @@ def test_long_chains_and_stars_form_components(spark):
 
 def test_null_differs_from_a_value_in_a_screen(spark):
     rows = spark.createDataFrame([("Energy",), ("Finance",), (None,)], "sector string")
-    keep = rows.filter(listings.null_differs("sector != 'Energy' AND 'a != b' = 'a != b'")).collect()
+    keep = rows.filter(listings.two_valued(spark, "sector != 'Energy' AND 'a != b' = 'a != b'")).collect()
     assert [r["sector"] for r in keep] == ["Finance", None]

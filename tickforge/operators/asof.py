@@ -50,3 +50,41 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     cand = F.coalesce(F.col("_in"), F.col("_prev"))
     ok = cand.isNotNull() & (F.unix_micros(F.col("_t")) - F.unix_micros(cand[right_time]) <= width)
     return found.select("_lrow.*", F.when(ok, cand).alias(name))
+
+
+def rows_around(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str, right_time: str,
+                right_cols: Sequence[str], right_order: Sequence[str] = (), bucket_us: int = 900_000_000) -> DataFrame:
+    """Add structs ``before`` and ``after``: the right rows next to each left row in time, however far.
+
+    ``before`` is the latest right row at or before ``left_time``, ``after``
+    the first one at or after it; each holds ``right_time`` and ``right_cols``
+    and is null where there is none. Of right rows at one time the largest by
+    ``right_order`` counts. Rows with a null key or time match nothing.
+
+    Time is cut into buckets. Each bucket is searched by its own window and
+    knows the last right row before it and the first one after it, which are
+    found in a table of one row per key and bucket. So no busy key is held by
+    one task, and distance in time costs nothing.
+    """
+    keys = [*by, "_b"]
+    bucket = F.floor(F.unix_micros("_t") / F.lit(int(bucket_us))).alias("_b")
+    row = F.struct(F.col(right_time), *[F.col(c) for c in right_cols])
+    order = F.struct(*[F.col(c) for c in right_order]) if right_order else F.lit(0)
+    points = (right.dropna(subset=[*by, right_time]).groupBy(*by, F.col(right_time).cast("timestamp").alias("_t"))
+              .agg(F.max_by(row, order).alias("_r")).select("*", bucket))
+    asked = left.select(*by, F.col(left_time).cast("timestamp").alias("_t"), F.struct(*left.columns).alias("_left")).select("*", bucket)
+
+    outline = points.groupBy(*keys).agg(F.min_by("_r", "_t").alias("_first"), F.max_by("_r", "_t").alias("_last"))
+    outline = outline.unionByName(asked.select(*keys).distinct(), allowMissingColumns=True).groupBy(*keys).agg(
+        F.first("_first", ignorenulls=True).alias("_first"), F.first("_last", ignorenulls=True).alias("_last"))
+    along = Window.partitionBy(*by).orderBy("_b")
+    outline = outline.select(
+        *keys, F.last("_last", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.first("_first", ignorenulls=True).over(along.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+
+    both = asked.unionByName(points, allowMissingColumns=True)
+    inside = Window.partitionBy(*keys).orderBy("_t")
+    found = (both.withColumns({"before": F.last("_r", ignorenulls=True).over(inside.rangeBetween(Window.unboundedPreceding, 0)),
+                               "after": F.first("_r", ignorenulls=True).over(inside.rangeBetween(0, Window.unboundedFollowing))})
+             .filter(F.col("_left").isNotNull()).join(outline, keys, "left"))
+    return found.select("_left.*", F.coalesce("before", "_earlier").alias("before"), F.coalesce("after", "_later").alias("after"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -208,34 +207,75 @@ DEFAULT_SCREEN = ("close BETWEEN 5 AND 500 AND dollar_volume > 1000000 "
                   "AND security_type IN ('common', 'adr')")
 
 
-def null_differs(condition: str) -> str:
-    """Rewrite ``a != b`` and ``a <> b`` in an SQL condition so that a null differs from any value."""
-    operand = r"(?:'(?:[^']|'')*'|[\w.`]+)"
-    found = rf"({operand})(?:\s*(?:!=|<>)\s*({operand}))?"
-    return re.sub(found, lambda m: f"NOT ({m[1]} <=> {m[2]})" if m[2] else m[0], condition)
+#: Names that Spark's parser gives to comparisons.
+COMPARISONS = ("EqualTo", "LessThan", "LessThanOrEqual", "GreaterThan", "GreaterThanOrEqual", "In")
+
+
+def two_valued(spark: SparkSession, condition: str) -> Column:
+    """An SQL condition in which nothing is null: a comparison with a null is false, and ``!=`` and ``NOT IN`` true.
+
+    Spark's parser turns ``a != b`` into ``NOT (a = b)``. So it is enough that
+    every comparison, and whatever else AND, OR and NOT connect, is false
+    instead of null. This holds for any condition, also inside functions.
+    """
+    parse = spark._jsparkSession.sessionState().sqlParser().parseExpression
+
+    def children(node) -> list:
+        held = node.children()
+        return [held.apply(i) for i in range(held.size())]
+
+    def sequence(items: list):
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asScala(items).toSeq()
+
+    def known(node):
+        return spark._jvm.org.apache.spark.sql.catalyst.expressions.Coalesce(sequence([node, parse("false")]))
+
+    def rewrite(node):
+        inner, name = [rewrite(child) for child in children(node)], node.getClass().getSimpleName()
+        if name in ("And", "Or", "Not"):
+            inner = [known(child) for child in inner]
+        node = node.withNewChildren(sequence(inner)) if inner else node
+        return known(node) if name in COMPARISONS else node
+
+    return F.expr(known(rewrite(parse(condition))).sql())
 
 
 def screen(bars: DataFrame, listings: DataFrame, condition: str = DEFAULT_SCREEN,
-           computed: dict[str, str] | None = None) -> DataFrame:
+           computed: dict[str, str] | None = None,
+           columns: tuple[str, ...] = ("symbol", "close", "volume", "dollar_volume", "security_type")) -> DataFrame:
     """Latest-day bars with listing attributes that satisfy a Spark SQL condition.
 
     ``computed`` adds named SQL expressions first (``dollar_volume`` by
-    default). A condition that is null counts as false, but ``!=`` and ``<>``
-    between names, numbers and strings are true where just one side is null.
+    default). Comparisons with a null are false, except ``!=``, which is true
+    (see :func:`two_valued`).
     """
     latest = bars.agg(F.max("trade_date").alias("trade_date"))
     today = bars.join(F.broadcast(latest), "trade_date", "left_semi")
-    rows = today.join(listings.select("symbol", "security_type", "exchange", "sector", "lot_size"),
+    rows = today.join(listings.select("symbol", "security_type", "exchange", "sector", "industry", "lot_size"),
                       "symbol", "left")
     for name, expr in (computed or {"dollar_volume": "close * volume"}).items():
         rows = rows.withColumn(name, F.expr(expr))
-    return rows.filter(F.expr(null_differs(condition))).select("symbol", "close", "volume", "dollar_volume", "security_type")
+    return rows.filter(two_valued(bars.sparkSession, condition)).select(*columns)
 
 
 def stock_screen_expression(spark: SparkSession, root: str) -> DataFrame:
     return screen(load_bars(spark, root), _listings(spark, root))
 
 
+EXCLUSIONS = "sector != 'Technology' AND industry != 'Blank Checks' AND NOT (close < 5)"
+
+
+def stock_screen_null_semantics(spark: SparkSession, root: str, condition: str = EXCLUSIONS) -> DataFrame:
+    """Latest bars left by an exclusion screen, which tickers with missing values pass."""
+    return screen(load_bars(spark, root), _listings(spark, root), condition, columns=("symbol", "close", "sector", "industry"))
+
+
+STOCK_SCREEN_NULL_SEMANTICS_SQL = f"""WITH {BARS_SQL}
+SELECT b.symbol, b.close, l.sector, l.industry FROM bars b LEFT JOIN listings l USING (symbol)
+WHERE b.trade_date = (SELECT max(trade_date) FROM bars) AND l.sector IS DISTINCT FROM 'Technology'
+  AND l.industry IS DISTINCT FROM 'Blank Checks' AND NOT coalesce(b.close < 5, false)"""
+
+
 STOCK_SCREEN_EXPRESSION_SQL = f"""WITH {BARS_SQL}
 SELECT b.symbol, b.close, b.volume, b.close * b.volume AS dollar_volume, l.security_type
 FROM bars b LEFT JOIN listings l USING (symbol)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickforge.operators.measures import WORST_DRAWDOWN, Frame, Measure, latest, rolling_measure, to_date
 from tickforge.plans.bars import load_bars
 
+RISK_FRAMES = {"month_value": to_date("M"), "year_value": to_date("Y"), "trailing_value": latest(60)}
+
 
 def daily_returns_from_bars(bars: DataFrame) -> DataFrame:
     """``daily_return = filled_close / previous filled_close - 1`` per symbol by date.
@@ -29,6 +32,15 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return daily_returns_from_bars(load_bars(spark, root))
 
 
+def custom_risk_measure(spark: SparkSession, root: str, measure: Measure = WORST_DRAWDOWN,
+                        frames: dict[str, Frame] = RISK_FRAMES) -> DataFrame:
+    """A risk measure of each ticker's returns over month to date, year to date and the latest 60 rows.
+
+    Any measure and frames may be passed in (see :mod:`tickforge.operators.measures`).
+    """
+    return rolling_measure(daily_returns(spark, root), "symbol", "trade_date", "daily_return", frames, measure)
+
+
 # Daily returns (DuckDB) over the consolidated bars CTE ``bars``.
 RETURNS_CTE_SQL = """
 filled AS (
