@@ -212,3 +212,19 @@ def ewm_corr(df: DataFrame, x: str, y: str, position: str, halflife: float, name
     corr = F.when((F.col(f"{p}_n") >= 2) & (vx > 0) & (vy > 0), F.try_divide(xy - mx * my, F.sqrt(vx * vy)))
     out = out.withColumn(name, corr)
     return out.drop(*[c for c in out.columns if c.startswith(p + "_")])
+
+
+def recursive_averages(df: DataFrame, position: str, specs: Sequence[tuple], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add one column per ``(name, expr, alpha, start)``: ``y = (1 - alpha) * y_before + alpha * x``, from ``y = x`` at ``start``.
+
+    This is the exponential average without adjustment for the short history,
+    in which the first value keeps the weight of all rows that it stands for.
+    Unrolled, it is a decayed sum whose first term is divided by alpha, so it
+    is computed in blocks like the others. Rows before position ``start`` get
+    null. ``expr`` must not be null from there on.
+    """
+    at = F.col(position)
+    sums = [(name, F.when(at > start, expr).when(at == start, expr / alpha).otherwise(0.0), halflife_from(alpha=alpha))
+            for name, expr, alpha, start in specs]
+    out = decayed_sums(df, position, sums, partition_by)
+    return out.withColumns({name: F.when(at >= start, F.col(name) * alpha) for name, _, alpha, start in specs})

@@ -50,3 +50,22 @@ def _signature(links: DataFrame) -> tuple:
     digest = F.xxhash64("hi", "lo")
     row = links.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(20,0)"))).first()
     return tuple(row)
+
+
+def hops_from(edges: DataFrame, starts: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Fewest edges from any of ``starts`` (column ``node``) to each node they reach, as ``(node, hops)``.
+
+    A breadth-first search over undirected edges. Each round joins only the
+    nodes found by the last one, and ends when a round finds none. Edges with
+    a null end are left out.
+    """
+    pairs = edges.select(F.col(a).alias("node"), F.col(b).alias("next")).dropna()
+    pairs = cut_lineage(pairs.unionByName(pairs.select(F.col("next").alias("node"), F.col("node").alias("next"))).distinct())
+    newest = cut_lineage(starts.select("node").dropna().distinct().withColumn("hops", F.lit(0)))
+    found, hops = newest, 0
+    while not newest.isEmpty():
+        hops += 1
+        reached = pairs.join(newest.select("node"), "node", "left_semi").select(F.col("next").alias("node")).distinct()
+        newest = cut_lineage(reached.join(found, "node", "left_anti").withColumn("hops", F.lit(hops)))
+        found = found.unionByName(newest)
+    return found
