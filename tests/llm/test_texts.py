@@ -89,6 +89,12 @@ def test_fingerprint_groups_match_all_pairs(spark, corpus):
     assert {r["doc_id"] for r in kept.collect()} == set(least.values()) | {None}
 
 
+def test_documents_of_two_sources_may_share_an_id(spark):
+    texts = ["one text of the first source", "another text with the same number", "one text of the first source"]
+    df = spark.createDataFrame([(7, texts[0], "a"), (7, texts[1], "b"), (7, texts[2], "a"), (8, texts[0], "b")], DOCS)
+    assert sorted(tuple(r)[:2] for r in simhash.keep_one_per_group(df).collect()) == [(7, texts[1]), (7, texts[0])]
+
+
 def test_close_fingerprints_miss_no_pair_even_in_crowded_lists(spark):
     rng = random.Random(7)
     base = [rng.getrandbits(64) for _ in range(40)]

@@ -117,13 +117,15 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
                        max_bits: int = 3) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id, with all its columns.
 
-    Rows that share an id are one document, of which one row stays. Rows
-    without an id cannot be told apart by it and all stay.
+    Rows that share an id are different documents if their texts differ, as
+    sources may use the same ids; of equal rows one stays. Rows without an id
+    cannot be told apart by it and all stay.
     """
-    groups = near_duplicate_groups(docs.filter(F.col(id_col).isNotNull()), id_col, text, shingle_words, max_bits)
-    first = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.filter(F.col(id_col).isNull())).select(docs.columns))
+    rows = docs.filter(F.col(id_col).isNotNull()).withColumn("_row", F.struct(id_col, F.xxhash64(text)))
+    groups = near_duplicate_groups(rows, "_row", text, shingle_words, max_bits)
+    first = groups.filter(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return (rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+            .unionByName(docs.filter(F.col(id_col).isNull())))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
