@@ -6,6 +6,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,14 +33,18 @@ def write_orc(df: DataFrame, path: str) -> None:
 
 
 def write_arrow_files(df: DataFrame, path: str) -> int:
-    """One Arrow IPC file per partition under ``path``; returns the number of files written."""
+    """One Arrow IPC file per partition under ``path``; returns the number of files written.
+
+    A file is named for its partition, so a task that is repeated after a
+    failure replaces the file of its first attempt.
+    """
     schema = to_arrow_schema(df.schema)
-    folder = path.rstrip("/")
+    folder, run = path.rstrip("/"), uuid.uuid4().hex
 
     def write(batches):
         fs, base = pafs.FileSystem.from_uri(folder)
         fs.create_dir(base, recursive=True)
-        name = f"{base}/part-{uuid.uuid4().hex}.arrow"
+        name = f"{base}/part-{run}-{TaskContext.get().partitionId():05d}.arrow"
         rows = 0
         with fs.open_output_stream(name) as sink, pa.ipc.new_file(sink, schema) as writer:
             for batch in batches:
