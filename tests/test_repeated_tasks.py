@@ -4,7 +4,7 @@ import subprocess
 import sys
 from pathlib import Path
 
-JOB = """
+JOB = '''
 import sys
 from pyspark import TaskContext
 from tickforge.session import build_session
@@ -12,16 +12,24 @@ from tickforge.sources.columnar import read_arrow_files, write_arrow_files
 
 spark = build_session(master="local[2,3]")
 
-def fail_once(batches):
-    yield from batches
-    if TaskContext.get().attemptNumber() == 0:
-        raise RuntimeError("the first attempt is lost")
+rows = spark.range(0, 1000, 1, 3)
 
-rows = spark.range(0, 1000, 1, 3).mapInArrow(fail_once, "id long")
-assert write_arrow_files(rows, sys.argv[1]) == 3
+class LostOnce:
+    """A frame whose tasks are lost the first time, after their work is done."""
+    schema = rows.schema
+
+    def mapInArrow(self, work, schema):
+        def run(batches):
+            done = list(work(batches))
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("the first attempt is lost")
+            yield from done
+        return rows.mapInArrow(run, schema)
+
+assert write_arrow_files(LostOnce(), sys.argv[1]) == 3
 found = read_arrow_files(spark, sys.argv[1], rows.schema)
 assert sorted(r[0] for r in found.collect()) == list(range(1000))
-"""
+'''
 
 
 def test_a_repeated_task_leaves_no_double_rows(tmp_path):
