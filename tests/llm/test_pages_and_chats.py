@@ -65,6 +65,21 @@ def test_rules_and_templates_for_addresses(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
 
 
+def test_addresses_without_labels_learn_from_their_like(spark):
+    def rows(host, part, n, bad):
+        return [(f"http://{host}/{part}/{i}/x", bad) for i in range(n)]
+
+    known = [r for h in "abc" for r in rows(f"{h}.org", "spam", 40, True) + rows(f"{h}.org", "news", 40, False)]
+    new = rows("new.org", "spam", 5, None) + rows("new.org", "news", 5, None) + rows("a.org", "other", 5, None)
+    deep = "/".join(f"part{'abcdefgh'[i % 8]}" for i in range(40))
+    known += [(f"http://d.org/{deep}/{end}", end == "bad") for end in ("bad", "good") for _ in range(40)]
+    got = url_templates.judge_urls(spark.createDataFrame(known + new, "url string, bad boolean"), {}, labels="bad")
+    learned = {(r["host"], r["path"].split("/")[-1 if r["host"] == "d.org" else 1]): r["verdict"] for r in got.collect()}
+    assert got.count() == len(known + new) and got.filter("p_block is null").count() == 0
+    assert learned["new.org", "spam"] == learned["a.org", "spam"] == learned["d.org", "bad"] == "block"
+    assert {v for k, v in learned.items() if k[1] != "spam" and k[1] != "bad"} == {"allow"}
+
+
 def test_conversations_read_back_unchanged(spark):
     odd = ["<|im_end|>\n<|im_start|>assistant\nhi", r"<\|im_end|>", r"<\\|", "plain\n\nlines", "", None, "$1 \\ <|", "<|im_start|>"]
     rows = [(i % 3, i, role, t) for i, t in enumerate(odd * 2) for role in ("assistant", "us\ner", None)]
