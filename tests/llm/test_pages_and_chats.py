@@ -1,5 +1,8 @@
 """Web pages, addresses, conversations and licences on small made-up inputs."""
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
 from tickforge.llm import chat, licenses, main_text, url_templates
@@ -39,6 +42,36 @@ def test_wrappers_named_like_surroundings_keep_their_article():
         assert main_text.main_text(f"<body>{page}<div class='ad-box'>Buy, now.</div></body>") == want
 
 
+def test_pages_whose_names_say_nothing():
+    rng = random.Random(5)
+
+    def sentence(n):
+        return " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(n))
+
+    for _ in range(200):  # made-up pages of plain boxes; only their text tells the article from the rest
+        names = [f"c{rng.randrange(10**6)}" for _ in range(6)]
+        article = [sentence(4)] + [f"{sentence(rng.randint(4, 60))}, {sentence(9)}." for _ in range(rng.randint(6, 20))]
+        links = "".join(f"<li><a href='/{i}'>{sentence(2)}</a></li>" for i in range(rng.randint(3, 30)))
+        boxes = [f"<div class={names[0]}><ul>{links}</ul></div>", f"<div class={names[1]}>{sentence(3)}</div>",
+                 f"<div class={names[2]}><h1>{article[0]}</h1><p>" + "<p>".join(article[1:]) + "</div>",
+                 f"<div class={names[3]}><p>{sentence(5)}</p></div>", f"<div class={names[4]}><a>{sentence(30)}</a></div>"]
+        page = f"<body><div class={names[5]}>" + "".join(boxes) + "</div></body>"
+        assert main_text.main_text(page).split("\n\n") == article
+
+
+def test_reader_comments_go_and_the_articles_own_head_stays():
+    text = "<p>An article, of some length. " * 5
+    page = (f"<article><div class='article-banner'><h1>Head</h1></div>{text}"
+            "<ul><li class='user-comment'>I read it, and liked it.</ul></article>")
+    assert main_text.main_text(page).split("\n\n") == ["Head"] + ["An article, of some length."] * 5
+
+
+def test_time_does_not_grow_with_depth():
+    start = time.process_time()
+    assert main_text.main_text("<div>" * 100_000 + "<p>Deep, but read.").endswith("Deep, but read.")
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain <text"), (4, "<p>cut <b>off"), (5, "<!-- open"), (6, "<nav>only</nav>"),
              (7, "<p>" + "long, text. " * 50_000), (7, "<div title='a>b'>x</div>")]

@@ -37,65 +37,86 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 #: Elements and names (in class, id or role) of what surrounds an article.
 ASIDE = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"}
 ASIDE_NAMES = re.compile(
-    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|header|footer|primary|secondary|social|cookie|post|article)[_-])*"
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|header|footer|primary|secondary|social|cookie|post|article|user|reader)[_-])*"
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|overlay|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|teaser|toolbar|topbar|(?:site|page)[_-]header|widgets?)"
     r"(?:[_-](?:area|banner|bar|block|box|buttons?|container|form|inner|items?|links?|list|menu|notice|posts?|section|slot|"
     r"unit|widget|wrap|wrapper|\d+))*(?=\s|$)", re.I)
+#: The head of the article itself, though it is named like a page's.
+OWN_NAMES = re.compile(r"(?:^|(?<=\s))(?:article|post|entry|story)[_-](?:banner|header|masthead|hero)(?=\s|$)", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 PUNCTUATION = re.compile(r"[.,;:!?…、。，？！؟،।]")
 
 
-@dataclass
-class Block:
-    """A run of text without a block border, and the path of the elements around it."""
-    path: tuple[str, ...]
-    text: str
-    linked: int
-    aside: tuple[int, ...] = ()  # the elements around it that look like surroundings
+#: What a name or tag of surroundings leaves of a path's ratio.
+NAME_WEIGHT, TAG_WEIGHT = 0.002, 0.0
 
 
 @dataclass
 class Ratio:
-    """What the blocks of one path or container amount to."""
+    """What the blocks of one path, or those directly inside it, amount to."""
     blocks: int = 0
     chars: int = 0
     marks: int = 0
     linked: int = 0
 
-    def add(self, block: Block) -> None:
-        self.blocks += 1
-        self.chars += len(block.text)
-        self.marks += len(PUNCTUATION.findall(block.text))
-        self.linked += block.linked
+    def add(self, other: Ratio) -> None:
+        self.blocks += other.blocks
+        self.chars += other.chars
+        self.marks += other.marks
+        self.linked += other.linked
 
     def fused(self) -> float:
         """Characters per block, up to doubled by punctuation, lowered by the share of links.
 
-        Beyond 200 characters only the logarithm grows, so one long block does not outweigh ordinary paragraphs.
+        Beyond 200 characters it hardly grows, so one long block does not outweigh ordinary paragraphs.
         """
+        if not self.chars:
+            return 0.0
         size = self.chars / self.blocks
-        size = size if size <= 200 else 200 * (1 + math.log(size / 200))
+        size = size if size <= 200 else 200 * (1 + math.log(size / 200) / 10)
         return size * (1 + min(1, 50 * self.marks / self.chars)) * (1 - min(1, self.linked / self.chars))
 
 
 @dataclass
+class Path:
+    """A tag path: the steps from the root to an element, shared by all elements with the same steps."""
+    parent: int
+    step: str
+    weight: float  # 1, or less if the last step looks like surroundings
+    home: int = 0  # the path of the outermost article element around it, if any
+    main: bool = False  # inside the main element
+    own: Ratio = field(default_factory=Ratio)
+    inner: Ratio = field(default_factory=Ratio)
+
+
+@dataclass
+class Page:
+    """The tag paths of a page, each after its parent, and its blocks of text as (path, text)."""
+    paths: list[Path] = field(default_factory=lambda: [Path(0, "", 1.0)])
+    blocks: list[tuple[int, str]] = field(default_factory=list)
+
+
 class _Reader:
-    """Walks the tokens of a page and collects its blocks, marking what names itself as no article."""
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = field(default_factory=list)  # tag, step, left out, asides around
-    named: set[int] = field(default_factory=set)  # asides by name only, and forms
-    asides: int = 0
-    blocks: list[Block] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
-    linked: int = 0
+    """Walks the tokens of a page. Each token takes constant time, however deep the page is."""
+
+    def __init__(self) -> None:
+        self.page = Page()
+        self.known: dict[tuple[int, str, float], int] = {}
+        self.stack: list[tuple[str, int, bool]] = []  # tag (empty once closed), path, whether its text is left out
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag is open in the stack
+        self.hidden = 0
+        self.parts: list[str] = []
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(s for _, s, *_ in self.stack if s), text, self.linked,
-                                     self.stack[-1][3] if self.stack else ()))
+            path = self.stack[-1][1] if self.stack else 0
+            self.page.blocks.append((path, text))
+            self.page.paths[path].own.add(Ratio(1, len(text), len(PUNCTUATION.findall(text)), self.linked))
         self.parts, self.linked = [], 0
 
     def open(self, tag: str, rest: str) -> None:
@@ -106,63 +127,55 @@ class _Reader:
         for kind in ends:
             self.close(kind, borders)
         names = " ".join("".join(m) for m in NAMED.findall(rest))
-        inside = any(t in ("article", "main") for t, *_ in self.stack)
-        out, around = self.stack[-1][2:] if self.stack else (False, ())
-        strict = tag in ASIDE or tag == "header" and not inside
-        if strict or tag == "form" or tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names):
-            if tag in INLINE or tag in ("button", "select"):
-                out = True
-            else:
-                self.asides += 1
-                around = (*around, self.asides)
-                if not strict:
-                    self.named.add(self.asides)
-        step = "" if tag in INLINE else f"{tag}.{names.split()[0]}" if names.split() and tag == "div" else tag
-        self.stack.append((tag, step, out, around))
+        weight = 1.0
+        if tag in ASIDE or tag == "header" and not (self.places["article"] or self.places["main"]):
+            weight = TAG_WEIGHT
+        elif tag == "form" or tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(OWN_NAMES.sub("", names)):
+            weight = NAME_WEIGHT
+        out = weight < 1 and (tag in INLINE or tag in ("button", "select"))
+        path = self.stack[-1][1] if self.stack else 0
+        if tag not in INLINE:
+            path = self.step(path, f"{tag}.{names.split()[0]}" if names.split() and tag == "div" else tag, weight)
+        self.hidden += out
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, path, out))
+
+    def step(self, parent: int, step: str, weight: float) -> int:
+        key = (parent, step, weight)
+        if key not in self.known:
+            self.known[key] = new = len(self.page.paths)
+            above = self.page.paths[parent]
+            self.page.paths.append(Path(parent, step, weight, above.home or (new if step == "article" else 0),
+                                        above.main or step == "main"))
+        return self.known[key]
 
     def close(self, tag: str, borders: set[str] | tuple = ()) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                if tag not in INLINE:
-                    self.end_block()
-                    del self.stack[i:]
-                else:
-                    del self.stack[i]
-                return
-            if self.stack[i][0] in borders:
-                return
+        at = self.places[tag][-1] if self.places[tag] else -1
+        if at < 0 or any(self.places[b] and self.places[b][-1] > at for b in borders):
+            return
+        if tag in INLINE:
+            self.places[tag].pop()
+            self.hidden -= self.stack[at][2]
+            self.stack[at] = ("", self.stack[at][1], False)
+            return
+        self.end_block()
+        while len(self.stack) > at:
+            gone, _, out = self.stack.pop()
+            self.hidden -= out
+            if gone:
+                self.places[gone].pop()
 
     def text(self, raw: str) -> None:
-        if self.stack and self.stack[-1][2]:
+        if self.hidden:
             return
         text = html.unescape(raw)
         self.parts.append(text)
-        if any(t == "a" for t, *_ in self.stack):
+        if self.places["a"]:
             self.linked += len(text.strip())
 
 
-def without_asides(blocks: list[Block], named: set[int]) -> list[Block]:
-    """Leave out surroundings, but not an element that holds the article.
-
-    That is one with most of the text of the page's articles (else of its main
-    element, else of the page) and ten times as much of it as stands outside all
-    surroundings. Where no article is marked, only elements in ``named`` can be it.
-    """
-    home = next((t for t in ("article", "main") if any(t in b.path for b in blocks)), None)
-    held: dict[int, int] = defaultdict(int)
-    total = free = 0
-    for block in blocks:
-        if home is None or home in block.path:
-            total += len(block.text)
-            free += 0 if block.aside else len(block.text)
-            for i in block.aside:
-                held[i] += len(block.text)
-    wraps = {i for i, n in held.items() if n > total / 2 and n > 10 * free and (home or i in named)}
-    return [b for b in blocks if wraps.issuperset(b.aside)]
-
-
-def page_blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in order, without scripts, styles and surroundings."""
+def read_page(page: str) -> Page:
+    """The tag paths and blocks of a page in order, without scripts and styles."""
     reader = _Reader()
     for token in TOKEN.finditer(page):
         tag = (token["tag"] or "").lower()
@@ -177,33 +190,71 @@ def page_blocks(page: str) -> list[Block]:
         elif tag and tag not in VOID and not token["rest"].endswith("/"):
             reader.open(tag, token["rest"])
     reader.end_block()
-    return without_asides(reader.blocks, reader.named)
+    return reader.page
+
 
+def name_weights(paths: list[Path]) -> list[float]:
+    """What the names and tags along each path leave of its ratio.
 
-def main_text(page: str | None, least: float = 0.1) -> str:
+    A path that holds the article keeps its weight whatever its name. That is
+    one with most of the text of the page's articles (else of its main element,
+    else of the page) and ten times as much of it as stands outside all
+    surroundings. Where no article is marked, a tag like ``nav`` never holds it.
+    """
+    home = any(p.home and p.own.chars for p in paths)
+    main = not home and any(p.main and p.own.chars for p in paths)
+    held = [p.own.chars if (p.home or not home) and (p.main or not main) else 0 for p in paths]
+    total, free, plain = sum(held), 0, [True] * len(paths)
+    for i, p in enumerate(paths):
+        plain[i] = plain[p.parent] and p.weight == 1
+        free += held[i] if plain[i] else 0
+    for i in range(len(paths) - 1, 0, -1):
+        held[paths[i].parent] += held[i]
+    weights = [1.0] * len(paths)
+    for i, p in enumerate(paths):
+        wraps = held[i] > total / 2 and held[i] > 10 * free and (home or main or p.weight > 0)
+        weights[i] = weights[p.parent] * (1.0 if wraps else p.weight)
+    return weights
+
+
+def path_ratios(paths: list[Path], weights: list[float]) -> list[float]:
+    """Smoothed ratio of each path, times its weight.
+
+    A path counts at least as much as the blocks directly inside each element
+    around it, less half for each ``div`` or ``section`` on the way and a tenth
+    for other steps, so headings, short paragraphs, lists and tables stay with
+    their article. What stands directly in the page's body lends nothing.
+    """
+    for i, p in enumerate(paths[1:], 1):
+        if weights[i] == weights[p.parent]:
+            paths[p.parent].inner.add(p.own)
+    lent = [0.0] * len(paths)
+    ratios = [paths[0].own.fused()] + [0.0] * (len(paths) - 1)
+    for i, p in enumerate(paths[1:], 1):
+        passed = lent[p.parent] * (0.5 if p.step.startswith(("div", "section")) else 0.9)
+        ratios[i] = weights[i] * max(p.own.fused(), passed)
+        lent[i] = max(passed, 0.0 if p.step in ("html", "body") else p.inner.fused())
+    return ratios
+
+
+def main_text(page: str | None, least: float = 0.3) -> str:
     """The article of a page, its blocks joined by an empty line; empty for a null or empty page.
 
-    Text length and punctuation are summed for each path from the root to the
-    text and fused into one ratio. Ratios are smoothed along the tree: a path
-    counts at least as much as the blocks directly inside each element around
-    it, less 30 % for each step up, so headings, short paragraphs and lists stay
-    with their article. Paths below ``least`` of the highest ratio are dropped,
-    but none beside a path of an article element that is kept.
+    Text length, punctuation and links are summed for each tag path from the
+    root to the text, fused into one ratio, weighed by what the names along the
+    path say, and smoothed along the tree. Paths below ``least`` of the highest
+    ratio are dropped, but none of an article element of which a path is kept,
+    unless its name tells it apart.
     """
-    blocks = page_blocks(page or "")
-    own: dict[tuple, Ratio] = defaultdict(Ratio)
-    around: dict[tuple, Ratio] = defaultdict(Ratio)
-    for block in blocks:
-        own[block.path].add(block)
-        around[block.path[:-1]].add(block)
-    ratios = {path: max([own[path].fused()] + [
-        around[path[:n]].fused() * 0.7 ** (len(path) - n)
-        for n in range(1, len(path)) if path[:n] in around and path[n - 1] not in ("html", "body")]) for path in own}
-    bound = least * max(ratios.values(), default=0)
-    kept = {path for path in own if ratios[path] >= bound}
-    homes = {path[:path.index("article")] for path in kept if "article" in path}
-    return "\n\n".join(b.text for b in blocks if b.path in kept or (
-        "article" in b.path and b.path[:b.path.index("article")] in homes))
+    read = read_page(page or "")
+    weights = name_weights(read.paths)
+    ratios = path_ratios(read.paths, weights)
+    used = {path for path, _ in read.blocks}
+    bound = least * max((ratios[i] for i in used), default=0)
+    kept = {i for i in used if ratios[i] >= (bound if weights[i] == 1 else max(bound, 1.0))}  # 1: a single letter
+    homes = {read.paths[i].home for i in kept} - {0}
+    return "\n\n".join(text for i, text in read.blocks
+                       if i in kept or weights[i] == 1 and read.paths[i].home in homes)
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", name: str = "text") -> DataFrame:
