@@ -185,6 +185,38 @@ def test_model_score_depends_on_the_order_of_words(spark):
     assert len(got) == 8 and score[5, 201] > score[6, 201] + 10 and score[5, 201] == pytest.approx(score[0, 201])
 
 
+def test_prose_of_other_scripts_is_kept(spark):
+    rng = random.Random(12)
+
+    def prose(letters, stop, space=" ", n=40):  # made-up words and sentences
+        return " ".join(space.join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(9)) + stop for _ in range(n))
+
+    latin = [prose("aeinorst", ".") for _ in range(150)]
+    junk = ["# $ % <a> | " * 60 + " ".join(_words(rng, 50)) for _ in range(40)]
+    others = [prose("कखगतनमरस", "।"), prose("ابتسلمن", "؟"), prose("的一是不了人我在", "。", "", 80), prose("กขคงจนมร", " ", "", 80)]
+    rows = [(i, x, "s") for i, x in enumerate(latin + junk + others)]
+    kept = {r["doc_id"] for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).filter("kept").collect()}
+    assert kept == set(range(150)) | set(range(190, 194))
+
+
+def test_sentence_marks_match_a_count_by_character(spark):
+    texts = ["a. b! c.d", "क। ख॥", "一。二！三", "é… ؟", "", "ไทย ລາວ", "x\u0700"]
+    got = quality.with_counts(spark.createDataFrame([(x,) for x in texts], "text string")).collect()
+    for r in got:
+        ends = sum(w[-1] in ".!?" for w in r["text"].split()) + sum(c in quality.STOPS for c in r["text"])
+        unspaced = sum(a <= c <= b for c in r["text"] for a, b in quality.UNSPACED)
+        assert (r["counts"]["n_stops"], r["counts"]["n_unspaced"]) == (ends, unspaced)
+
+
+def test_tiny_source_with_a_huge_rate(spark):
+    rows = [(i, "x", "tiny") for i in range(4)] + [(9, "y" * 400_000, "large")]
+    weights = spark.createDataFrame([("tiny", 1.0), ("large", 1.0)], "source string, weight double")
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights).groupBy("doc_id").count().collect()
+    copies = {r["doc_id"]: r["count"] for r in got}
+    rate = 50_000.5  # half of all characters, over the four of the tiny source
+    assert all(abs(copies[i] - rate) < 5 * rate ** 0.5 for i in range(4)) and len({copies[i] for i in range(4)}) > 1
+
+
 def test_mixture_reaches_target_weights(spark):
     rows = [(i, "x" * 10, "big") for i in range(6000)] + [(i, "x" * 10, "small") for i in range(6000, 8000)]
     rows += [(9000, None, "empty"), (9001, "", None)]

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tickforge.session import cut_lineage
 from tickforge.sources.tables import read_table
 
-#: Up to so many sources, their distribution tables (a few hundred bytes each) go to every worker.
-BROADCAST_SOURCES = 20_000
+#: Higher rates are split into several draws of at most this mean, so a distribution table has under 400 entries.
+LARGEST_MEAN = 200
 
+#: Up to so many sources, their distribution tables (at most 3 kB each) go to every worker.
+BROADCAST_SOURCES = 10_000
 
-def uniform(seed: int, *keys: str | Column) -> Column:
-    """A number in (0, 1) that depends on the seed and the keys alone, so lost tasks repeat it."""
-    top = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12)
-    return (top + 0.5) / float(2**52)
+
+def uniform(hashed: Column) -> Column:
+    """A number in (0, 1) from a 64-bit hash, so lost tasks repeat it."""
+    return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(2**52)
 
 
 def poisson_table(rate: Column) -> Column:
@@ -49,7 +51,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
     A document's number of copies is Poisson distributed with its source's
     repetition rate as mean: a hash of the seed and the whole row is inverted
     through the distribution function, so rows that are equal in every column
-    get as many copies each. The copies are dealt out and sorted by another
+    get as many copies each. A high rate is the sum of several such draws. The copies are dealt out and sorted by another
     hash, which shuffles them globally and reproducibly.
 
     Returns the columns of ``docs`` with one row per copy. Null sources form a
@@ -71,13 +73,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
                                       F.count(F.lit(1))).first()
     rate = F.when(F.col("_weight") <= 0, 0.0).when(F.col("_chars") == 0, 1.0).otherwise(
         size * chars * F.col("_weight") / (weight or 1.0) / F.col("_chars"))
-    of = of.select("_name", poisson_table(rate).alias("_sums"))
+    parts = F.greatest(F.ceil(rate / LARGEST_MEAN), F.lit(1)).cast("int")
+    of = of.select("_name", parts.alias("_parts"), poisson_table(rate / parts).alias("_sums"))
     if n_sources <= BROADCAST_SOURCES:  # beyond, Spark joins by source and splits the large ones
         of = F.broadcast(of)
 
+    def draw(hashed: Column) -> Column:
+        return F.size(F.filter("_sums", lambda p: p < uniform(hashed)))
+
+    parts = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0),
+                        lambda n, part: n + draw(F.xxhash64("_hash", part)))
     copies = (docs.select(row.alias("_row"), F.col(source).alias("_of"))
+              .withColumn("_hash", F.xxhash64(F.lit(seed), "_row"))
               .join(of, F.col("_of").eqNullSafe(F.col("_name")))
-              .withColumn("_n", F.size(F.filter("_sums", lambda p: p < uniform(seed, "_row")))))
+              .withColumn("_n", F.when(F.col("_parts") == 1, draw(F.col("_hash"))).otherwise(parts)))
     placed = (copies.filter("_n > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
               .withColumn("_place", F.xxhash64(F.lit(seed + 1), "_row", "_copy")))
     return placed.repartition("_place").sortWithinPartitions("_place").select("_row.*")

@@ -14,10 +14,16 @@ from tickforge.llm.words import Words, byte_hashes, sequence_hashes, slices
 from tickforge.sources.tables import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-          "n_letters", "n_capitals", "n_stops", "n_shouts"]
+          "n_letters", "n_capitals", "n_stops", "n_shouts", "n_unspaced"]
 
 SYMBOLS = b"#*$%&|<>"
 
+#: Marks that end a sentence in scripts other than Latin, wherever they stand.
+STOPS = "।॥。｡！？؟۔።։។။།…"
+
+#: First and last character of the scripts that put no spaces between words.
+UNSPACED = ["\u0e00\u0eff", "\u1000\u109f", "\u1780\u17ff", "\u3040\u30ff", "\u3400\u9fff"]
+
 
 def _doubles(row: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item of a text: how often its hash occurs in that text, and whether it is its first."""
@@ -28,6 +34,24 @@ def _doubles(row: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return n[back], leads
 
 
+def _code(char: str) -> int:
+    return int.from_bytes(char.encode(), "big")
+
+
+def _other_scripts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the first bytes of sentence ends in other scripts, and of characters of scripts without spaces."""
+    stops, unspaced = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    for lead, size in ((0xC0, 2), (0xE0, 3)):
+        at = np.flatnonzero((data >= lead) & (data < (lead | 0x20 if size == 2 else 0xF0)))
+        code = np.zeros(len(at), np.int64)
+        for step in range(size):
+            code = code << 8 | data[at + step]
+        stops[at] = np.isin(code, [_code(c) for c in STOPS])
+        for first, last in UNSPACED:
+            unspaced[at] |= (code >= _code(first)) & (code <= _code(last))
+    return stops, unspaced
+
+
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     """The counts named in ``COUNTS`` for each text, over whole texts; nulls count as empty."""
     w = Words(texts)
@@ -58,6 +82,7 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
     last = data[w.end - 1]
     capitals = is_in(bytes(range(65, 91)))
+    stops, unspaced = _other_scripts(data)
     return {
         "n_words": np.diff(w.first),
         "word_chars": w.per_text(w.inside & ((data & 0xC0) != 0x80)),
@@ -67,8 +92,9 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(line_row, minlength=len(texts)),
         "n_letters": w.per_text(capitals | is_in(bytes(range(97, 123)))),
         "n_capitals": w.per_text(capitals),
-        "n_stops": w.per_text_of_words(np.isin(last, list(b".!?"))),
+        "n_stops": w.per_text_of_words(np.isin(last, list(b".!?"))) + w.per_text(stops),
         "n_shouts": w.per_text_of_words(last == ord("!")),
+        "n_unspaced": w.per_text(unspaced),
     }
 
 
@@ -99,7 +125,8 @@ def votes(c: Column) -> list[Column]:
     All but the first know one defect: they vote bad where it shows and
     abstain elsewhere, as a text free of one defect may have another. The
     first knows prose: almost no markup symbols, and words that end sentences
-    about as often as people write them.
+    about as often as people write them. Word lengths say nothing about a text
+    mostly in a script without spaces.
     """
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(c[part].cast("double"), c[whole]), F.lit(0.0))
@@ -115,7 +142,7 @@ def votes(c: Column) -> list[Column]:
         defect(share("n_dup_lines", "n_lines") >= 0.5),
         defect(share("n_capitals", "n_letters") >= 0.5),
         defect(share("n_shouts", "n_words") >= 0.2),
-        defect((length < 2) | (length > 15)),
+        defect(((length < 2) | (length > 15)) & (2 * c["n_unspaced"] < c["word_chars"])),
         defect((c["n_words"] > 200) & (c["n_stops"] == 0)),
     ]
 
