@@ -132,11 +132,14 @@ def test_licences_by_notice_and_by_nearest_folder(spark):
              ("a/b/COPYING", "This program is free software: you can redistribute it and/or modify\nit under the terms of the "
               "GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License"),
              ("a/two.py", "# Licensed under the Apache License, Version 2.0.\ny"), ("a/three.py", None), ("z/four.py", "mit dem"),
-             (None, "Licensed under CC BY 4.0"), ("a/two.py", "")]
+             (None, "Licensed under CC BY 4.0"), ("a/two.py", ""), ("t/LICENSE-1", "Released under the MIT License"),
+             ("t/LICENSE-2", "Released under the ISC License"), ("t/five.py", "")]
     got = licenses.find_licenses(spark.createDataFrame([(*f, "old") for f in files], "path string, text string, license string"))
     found = sorted((str(r["path"]), r["license"], r["license_from"]) for r in got.filter("path is null or path != 'a/two.py'").collect())
     assert found == [("None", "CC-BY-4.0", "file"), ("a/LICENSE", "MIT", "file"), ("a/b/COPYING", "GPL-3.0", "file"),
-                     ("a/b/c/one.py", "GPL-3.0", "directory"), ("a/three.py", "MIT", "directory"), ("z/four.py", None, None)]
+                     ("a/b/c/one.py", "GPL-3.0", "directory"), ("a/three.py", "MIT", "directory"),
+                     ("t/LICENSE-1", "MIT", "file"), ("t/LICENSE-2", "ISC", "file"), ("t/five.py", "ISC", "directory"),
+                     ("z/four.py", None, None)]
     assert {r["license"] for r in got.filter("path = 'a/two.py'").collect()} == {"Apache-2.0", "MIT"}
     assert licenses.find_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
@@ -180,11 +183,31 @@ GPL = """    A program that does things. Copyright (C) 2020  A. Writer
     GNU General Public License for more details."""
 
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+MPL = """Mozilla Public License Version 2.0
+==================================
+
+1.12. "Secondary License"
+    means either the GNU General Public License, Version 2.0, the GNU
+    Lesser General Public License, Version 2.1, the GNU Affero General
+    Public License, Version 3.0, or any later versions of those
+    licenses."""
+
+
 def test_licence_texts_in_any_layout_and_among_many_files(spark):
     notice = "Our project is released under the MIT License."
     around = "Here we tell how to build it, and how to run it on your own machine. "
     texts = {"MIT": [MIT, " ".join(MIT.split()), notice, around * 3 + notice + " " + around * 3], "BSD-3-Clause": [BSD],
-             "GPL-3.0": [GPL % 3], "GPL-2.0": [GPL % 2], None: [around, "the software of the university"]}
+             "GPL-3.0": [GPL % 3], "GPL-2.0": [GPL % 2, "# SPDX-License-Identifier: GPL-2.0-or-later\nx = 1"],
+             "BSD-2-Clause": [BSD[:BSD.index("3. Neither")], " ".join(BSD[:BSD.index("3. Neither")].split())],
+             "LGPL-2.1": [GPL.replace("GNU General", "GNU Lesser General") % 2.1], "AGPL-3.0": [GPL.replace("GNU General", "GNU Affero General") % 3],
+             "MPL-1.1": ["MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions."], "ISC": [ISC], "MPL-2.0": [MPL],
+             "Unlicense": ["This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."],
+             None: [around, "the software of the university", "This file is not licensed under the MIT License. Ask us first.",
+                    "Licensed under the Apache License, Version 1.1", GPL % 1]}
     rows = [(spdx, t) for spdx, ts in texts.items() for t in ts]
     for n in (100, 20_000):
         # made-up files of common words and one word of their own
