@@ -1,6 +1,7 @@
 """Web pages, addresses, conversations and licences on small made-up inputs."""
 
 import random
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -122,8 +123,8 @@ def test_conversations_read_back_unchanged(spark):
         assert r["read_back"] == r["turns"]
         assert r["formatted"] == "".join(s["text"] for s in r["segments"])
         said = [t for _, t in sorted((turn, t or "") for c, turn, role, t in rows if c == r["conv_id"] and role == "assistant")]
-        assert [s["text"].replace("<\\", "<") for s in r["segments"] if s["loss"]] == [t.replace("<\\", "<") if r["escaped"]
-                                                                                     else t for t in said] or r["escaped"]
+        masked = [s["text"] for s in r["segments"] if s["loss"]]
+        assert said == ([re.sub(r"<(\\*)\\\|", r"<\1|", t) for t in masked] if r["escaped"] else masked)
     assert not got.filter("conv_id = 7").first()["escaped"]
 
 
