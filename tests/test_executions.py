@@ -33,6 +33,12 @@ def test_rows_around_match_a_search_of_all_rows(spark):
         assert (r["before"] and tuple(r["before"])) == before and (r["after"] and tuple(r["after"])) == after
 
 
+def test_no_frame_of_the_rows_around_is_read_anew_for_every_row(spark):
+    rows = spark.createDataFrame([("A", DAY, 1)], "s string, t timestamp, v long")
+    plan = rows_around(rows, rows, ["s"], "t", "t", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 @pytest.mark.parametrize("query, sql, key", [
     (executions.trade_markouts, executions.TRADE_MARKOUTS_SQL, ["trade_id"]),
     (executions.consolidated_best_quote, executions.CONSOLIDATED_BEST_QUOTE_SQL, ["symbol", "quote_ts"]),

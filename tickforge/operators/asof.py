@@ -77,14 +77,15 @@ def rows_around(left: DataFrame, right: DataFrame, by: Sequence[str], left_time:
     outline = points.groupBy(*keys).agg(F.min_by("_r", "_t").alias("_first"), F.max_by("_r", "_t").alias("_last"))
     outline = outline.unionByName(asked.select(*keys).distinct(), allowMissingColumns=True).groupBy(*keys).agg(
         F.first("_first", ignorenulls=True).alias("_first"), F.first("_last", ignorenulls=True).alias("_last"))
-    along = Window.partitionBy(*by).orderBy("_b")
-    outline = outline.select(
-        *keys, F.last("_last", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-        F.first("_first", ignorenulls=True).over(along.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    # All frames grow from their window's start, so each row is read once; one that shrinks is read anew for every row.
+    outline = outline.select(*keys, *[F.last(end, ignorenulls=True).over(
+        Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+        for name, end, order in (("_earlier", "_last", F.asc("_b")), ("_later", "_first", F.desc("_b")))])
 
     both = asked.unionByName(points, allowMissingColumns=True)
-    inside = Window.partitionBy(*keys).orderBy("_t")
-    found = (both.withColumns({"before": F.last("_r", ignorenulls=True).over(inside.rangeBetween(Window.unboundedPreceding, 0)),
-                               "after": F.first("_r", ignorenulls=True).over(inside.rangeBetween(0, Window.unboundedFollowing))})
+    nearest = {name: F.last("_r", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        for name, order in (("before", F.asc("_t")), ("after", F.desc("_t")))}
+    found = (both.withColumns(nearest)
              .filter(F.col("_left").isNotNull()).join(outline, keys, "left"))
     return found.select("_left.*", F.coalesce("before", "_earlier").alias("before"), F.coalesce("after", "_later").alias("after"))
