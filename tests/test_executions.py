@@ -39,6 +39,21 @@ def test_no_frame_of_the_rows_around_is_read_anew_for_every_row(spark):
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
 
 
+def test_rolling_volume_is_made_of_running_sums(spark):
+    """Made-up trades, some exactly five minutes apart; no frame may slide, as its rows are summed anew each time."""
+    rng = random.Random(4)
+    trades = [(i, rng.choice("AB"), DAY + dt.timedelta(seconds=30 * rng.randrange(60)), rng.choice([None, 1.5, 2.0]), rng.randrange(4))
+              for i in range(150)]
+    found = ticks.rolling_tick_volume(spark.createDataFrame(trades, "trade_id long, symbol string, trade_ts timestamp, price double, size long"))
+    assert "specifiedwindowframe(rangeframe, -" not in found._jdf.queryExecution().executedPlan().toString().lower()
+    assert found.count() == len(trades)
+    for r in found.collect():
+        near = [t for t in trades if t[1] == r["symbol"] and dt.timedelta(0) <= r["trade_ts"] - t[2] < dt.timedelta(minutes=5)]
+        sized = [(p * n, n) for *_, p, n in near if p is not None and n > 0]
+        assert (r["volume_5m"], r["trades_5m"]) == (sum(t[4] for t in near), len(near))
+        assert r["vwap_5m"] == (pytest.approx(sum(v for v, _ in sized) / sum(n for _, n in sized)) if sized else None)
+
+
 @pytest.mark.parametrize("query, sql, key", [
     (executions.trade_markouts, executions.TRADE_MARKOUTS_SQL, ["trade_id"]),
     (executions.consolidated_best_quote, executions.CONSOLIDATED_BEST_QUOTE_SQL, ["symbol", "quote_ts"]),

@@ -326,25 +326,33 @@ FROM g LEFT JOIN m USING (symbol, snap_ts)"""
 
 # ---------------------------------------------------------------- time windows over ticks
 
-def rolling_tick_volume(trades: DataFrame, minutes: int = 5, bucket_minutes: int = 60) -> DataFrame:
+def rolling_tick_volume(trades: DataFrame, minutes: int = 5) -> DataFrame:
     """Shares, trade count and VWAP of the symbol's trades in ``(t - minutes, t]`` for every trade.
 
-    Trades are split into hour buckets per symbol; each bucket also receives
-    copies of the previous bucket's last ``minutes`` of trades, so a
-    partitioned range window sees complete frames.
+    Time is cut into buckets of ``minutes``. A frame is the start of its
+    trade's bucket and the end of the bucket before, which is copied into the
+    next. Both are running sums, so the work per trade doesn't grow with the
+    number of trades in a frame.
     """
-    span, width = minutes * 60 * US, bucket_minutes * 60 * US
-    t = trades.withColumn("_us", F.unix_micros("trade_ts")).withColumn("_b", F.floor(F.col("_us") / width))
-    own = t.withColumn("_copy", F.lit(False))
-    copies = (t.filter(F.col("_us") - F.col("_b") * width >= width - span)
-              .withColumn("_b", F.col("_b") + 1).withColumn("_copy", F.lit(True)))
-    frame = Window.partitionBy("symbol", "_b").orderBy("_us").rangeBetween(-(span - 1), 0)
+    span = minutes * 60 * US
     ok = F.col("price").isNotNull() & (F.col("size") > 0)
-    pv = F.sum(F.when(ok, F.col("price") * F.col("size"))).over(frame)
-    sv = F.sum(F.when(ok, F.col("size"))).over(frame)
-    out = own.unionByName(copies).select(
-        "trade_id", "symbol", "trade_ts", "_copy", F.sum("size").over(frame).cast("long").alias("volume_5m"),
-        F.count(F.lit(1)).over(frame).alias("trades_5m"), F.when(sv > 0, pv / sv).alias("vwap_5m"))
+    own = trades.select("trade_id", "symbol", "trade_ts", F.unix_micros("trade_ts").alias("_us"), F.lit(False).alias("_copy"),
+                        "size", F.lit(1).alias("_one"), F.when(ok, F.col("price") * F.col("size")).alias("_pv"),
+                        F.when(ok, F.col("size")).alias("_sv"))
+    copies = own.filter("_us IS NOT NULL").withColumns({"_us": F.col("_us") + span, "_copy": F.lit(True)})
+    both = own.unionByName(copies).withColumn("_b", F.floor(F.col("_us") / span))
+    bucket = Window.partitionBy("symbol", "_b")
+    start = bucket.orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    end = bucket.orderBy(-F.col("_us")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def framed(value: str) -> Column:
+        here = F.sum(F.when(~F.col("_copy"), F.col(value))).over(start)
+        earlier = F.sum(F.when(F.col("_copy"), F.col(value))).over(end)
+        return F.coalesce(here + earlier, here, earlier)
+
+    sv = framed("_sv")
+    out = both.select("trade_id", "symbol", "trade_ts", "_copy", framed("size").cast("long").alias("volume_5m"),
+                      framed("_one").alias("trades_5m"), F.when(sv > 0, framed("_pv") / sv).alias("vwap_5m"))
     return out.filter(~F.col("_copy")).drop("_copy")
 
 
