@@ -155,3 +155,17 @@ def test_halflife_parameters():
     assert 1 - 2 ** (-1 / halflife_from(span=20)) == pytest.approx(2 / 21)
     with pytest.raises(ValueError):
         halflife_from(com=1, span=2)
+
+
+def test_one_long_sequence_is_not_dealt_to_one_task(spark):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for n, value in zip(names, ("-1", "false")):
+            spark.conf.set(n, value)
+        found = decayed_sums(spark.range(4000), "id", [("s", F.lit(1.0), 1.0)], count_valid=("n", F.lit(True)))
+        sizes = [r["rows"] for r in found.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"), F.sum("n")).collect()]
+    finally:
+        for n, value in before.items():
+            spark.conf.set(n, value)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
