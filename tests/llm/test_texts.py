@@ -110,7 +110,7 @@ def test_counts_of_a_text(spark):
     row = quality.with_counts(spark.createDataFrame([(text,), (None,)], "text string")).collect()
     assert row[0]["counts"].asDict() | {"n_stops": 0} == {
         "n_words": 10, "word_chars": 11, "n_symbols": 1, "n_dup_lines": 1, "n_repeat_words": 8, "n_lines": 3,
-        "n_letters": 9, "n_capitals": 1, "n_stops": 0, "n_shouts": 0}
+        "n_letters": 9, "n_capitals": 1, "n_stops": 0, "n_shouts": 0, "n_unspaced": 0}
     assert set(row[1]["counts"].asDict().values()) == {0}
 
 
