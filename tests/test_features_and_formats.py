@@ -14,6 +14,7 @@ from tickforge.plans.bars import load_bars
 from tickforge.plans.quality import crosstab_with_margins, return_binning, weekly_bars
 from tickforge.plans.model import model_table
 from tickforge.session import table_path
+from tickforge.sources import svmlight
 
 
 def test_regression_metrics_golden(spark):
@@ -138,6 +139,16 @@ def test_text_and_sparse_round_trips(spark):
         assert (r["label"], list(r["features"])) == orig[r["seq"]]
 
 
+def test_sparse_text_is_split_once_per_line(spark):
+    folder = roundtrip.run_folder(spark, "test_svm_plan")
+    rows = spark.createDataFrame([(7, 1, 0.0, 2.5), (8, 0, -1.0, 0.0)], "seq long, target int, a double, b double")
+    svmlight.write_svmlight(rows, folder, "target", ["a", "b"], "seq")
+    back = svmlight.read_svmlight(spark, folder, 2, "seq")
+    assert {tuple(map(str, r)) for r in back.collect()} == {("7", "1.0", "[0.0, 2.5]"), ("8", "0.0", "[-1.0, 0.0]")}
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan.split("\n")[0]  # the line that restores the features
+
+
 def test_columnar_round_trip_prunes_months(spark):
     root = data_root("sf0.001")
     bars = load_bars(spark, root)

@@ -22,12 +22,14 @@ def read_svmlight(spark: SparkSession, path: str, num_features: int, id_col: str
     parts = F.split(F.col("value"), " # ")
     tokens = F.split(F.trim(parts[0]), " +")
     pairs = F.transform(F.slice(tokens, 2, num_features + 1), lambda t: F.split(t, ":"))
-    idx = F.transform(pairs, lambda p: p[0].cast("int"))
-    vals = F.transform(pairs, lambda p: p[1].cast("double"))
+    row = F.struct(parts[1].cast("long").alias(id_col), tokens[0].cast("double").alias("label"),
+                   F.transform(pairs, lambda p: p[0].cast("int")).alias("_idx"),
+                   F.transform(pairs, lambda p: p[1].cast("double")).alias("_vals"))
+    # One generated row per line, so that the line is split once and not again for every feature.
+    read = raw.select(F.inline(F.array(row)))
+
     def value_at(i):
-        pos = F.array_position(idx, i)
-        return F.when(pos > 0, F.element_at(vals, pos.cast("int"))).otherwise(F.lit(0.0))
+        pos = F.array_position("_idx", i)
+        return F.when(pos > 0, F.element_at("_vals", pos.cast("int"))).otherwise(F.lit(0.0))
 
-    dense = F.transform(F.sequence(F.lit(1), F.lit(num_features)), value_at)
-    return raw.select(parts[1].cast("long").alias(id_col), tokens[0].cast("double").alias("label"),
-                      dense.alias("features"))
+    return read.select(id_col, "label", F.transform(F.sequence(F.lit(1), F.lit(num_features)), value_at).alias("features"))
