@@ -149,6 +149,17 @@ def test_sparse_text_is_split_once_per_line(spark):
     assert "split(" not in plan.split("\n")[0]  # the line that restores the features
 
 
+def test_permuted_values_follow_the_hash_order(spark):
+    rows = spark.range(500).select(F.col("id").alias("seq"), (F.col("id") * 2.0).alias("a"), (F.col("id") % 3.0).alias("b"))
+    got = learning.permuted_values(rows, ["a", "b"], 2, seed=5).toPandas()
+    for (feature, rep), part in got.groupby(["_feature", "_rep"]):
+        name = ["a", "b"][feature]
+        h = F.xxhash64(F.lit(5), F.lit(rep), F.lit(name), F.col("seq"))
+        want = [r[0] for r in rows.orderBy(h, "seq").select(name).collect()]
+        part = part.sort_values("_r")
+        assert part["_r"].tolist() == list(range(1, 501)) and part["_v"].tolist() == want
+
+
 def test_columnar_round_trip_prunes_months(spark):
     root = data_root("sf0.001")
     bars = load_bars(spark, root)
