@@ -5,6 +5,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.helpers import data_root
@@ -160,6 +162,25 @@ def test_permuted_values_follow_the_hash_order(spark):
         assert part["_r"].tolist() == list(range(1, 501)) and part["_v"].tolist() == want
 
 
+def test_boosted_stumps_match_a_loop_over_copied_rows(spark):
+    """Six stumps on two noisy features, compared with boosting in which every round scores its rows anew."""
+    rows = spark.range(400).select(
+        F.col("id").alias("seq"), ((F.col("id") * 37) % 101 / 101.0).alias("a"), ((F.col("id") * 53) % 89 / 89.0).alias("b"))
+    rows = rows.withColumn("target", (F.col("a") + F.col("b") > 1).cast("int"))
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).coalesce(1).persist()
+    w, votes, y = np.full(400, 1 / 400), np.zeros(400), np.array([r[0] for r in data.select("target").collect()])
+    features = [r[0] for r in data.select("features").collect()]
+    for _ in range(6):
+        weighted = spark.createDataFrame([(v, int(t), float(x)) for v, t, x in zip(features, y, w)],
+                                         ["features", "target", "w"])
+        stump = DecisionTreeClassifier(labelCol="target", weightCol="w", maxDepth=1, seed=0).fit(weighted.coalesce(1))
+        p = np.array([stump.predict(v) for v in features])
+        err = w[p != y].sum() / w.sum()
+        alpha = math.log((1 - err) / err)
+        w, votes = w * np.exp(alpha * (p != y)), votes + alpha * np.where(p == 1, 1, -1)
+    assert learning._adaboost(data, data, rounds=6, seed=0) == pytest.approx(((votes > 0) == y).mean())
+
+
 def test_columnar_round_trip_prunes_months(spark):
     root = data_root("sf0.001")
     bars = load_bars(spark, root)
