@@ -15,7 +15,8 @@ from tickforge.plans import executions, listings, returns, ticks
 DAY = dt.datetime(2020, 7, 29)
 
 
-def test_rows_around_match_a_search_of_all_rows(spark):
+@pytest.mark.parametrize("later", [1, 40])
+def test_rows_around_match_a_search_of_all_rows(spark, later):
     rng = random.Random(2)
     right = [(rng.choice("AB"), DAY + dt.timedelta(minutes=rng.choice([0, 1, 50, 4000, 9000]) + rng.randrange(9)), i)
              for i in range(80)]
@@ -23,7 +24,7 @@ def test_rows_around_match_a_search_of_all_rows(spark):
     left += [(200 + i, s, t) for i, (s, t, _) in enumerate(right[:20])] + [(900, None, DAY), (901, "A", None)]
     found = rows_around(spark.createDataFrame(left, "id long, s string, at timestamp"),
                         spark.createDataFrame([*right, (None, DAY, 1), ("A", None, 1)], "s string, t timestamp, v long"),
-                        ["s"], "at", "t", ["v"], ["v"]).collect()
+                        ["s"], "at", "t", ["v"], ["v"], later_us=later * 60_000_000).collect()
     assert len(found) == len(left)
     for r in found:
         own = [(t, v) for s, t, v in right if r["at"] and s == r["s"]]
@@ -31,6 +32,8 @@ def test_rows_around_match_a_search_of_all_rows(spark):
         first = min((t for t, _ in own if t >= r["at"]), default=None)
         after = max(((t, v) for t, v in own if t == first), default=None)
         assert (r["before"] and tuple(r["before"])) == before and (r["after"] and tuple(r["after"])) == after
+        first = min((t for t, _ in own if t >= r["at"] + dt.timedelta(minutes=later)), default=None)
+        assert (r["later"] and tuple(r["later"])) == max(((t, v) for t, v in own if t == first), default=None)
 
 
 def test_no_frame_of_the_rows_around_is_read_anew_for_every_row(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.operators.asof import rows_around
-from tickforge.plans.ticks import clean_trades, distinct_events, regular_session_filter
+from tickforge.plans.ticks import clean_trades, regular_session_filter
 from tickforge.sources.tables import read_table
 
 INDEX_SYMBOL = "XQZ"
@@ -26,18 +26,17 @@ def markouts(trades: DataFrame, quotes: DataFrame, seconds: int = 60) -> DataFra
     first mid from then on, on the trade's UTC date. A trade above
     ``mid_before`` counts as bought, one below it as sold.
     """
-    q = (distinct_events(quotes, "quote_id").withColumns({"bid": number("bid"), "ask": number("ask")})
+    # One quote counts per time, so repeated deliveries need no removal of their own.
+    q = (quotes.withColumns({"bid": number("bid"), "ask": number("ask")})
          .filter("bid > 0 AND bid <= ask").select("symbol", "quote_ts", "quote_id", ((F.col("bid") + F.col("ask")) / 2).alias("mid")))
     t = trades.select("trade_id", "symbol", "trade_ts", number("price").alias("price"))
-    near = rows_around(t, q, ["symbol"], "trade_ts", "quote_ts", ["mid"], ["quote_id"])
+    near = rows_around(t, q, ["symbol"], "trade_ts", "quote_ts", ["mid"], ["quote_id"], later_us=seconds * 1_000_000)
     at = F.unix_micros("trade_ts")
     closer = F.unix_micros("after.quote_ts") - at < at - F.unix_micros("before.quote_ts")
-    near = near.select(*t.columns, F.col("before.mid").alias("mid_before"),
-                       F.when(closer | F.col("before").isNull(), F.col("after.mid")).otherwise(F.col("before.mid")).alias("mid_nearest"),
-                       F.timestamp_micros(at + seconds * 1_000_000).alias("_due"))
-    later = rows_around(near, q, ["symbol"], "_due", "quote_ts", ["mid"], ["quote_id"])
-    same_day = F.to_date("after.quote_ts") == F.to_date("trade_ts")
-    found = later.select(*t.columns, "mid_before", "mid_nearest", F.when(same_day, F.col("after.mid")).alias("mid_after"))
+    same_day = F.to_date("later.quote_ts") == F.to_date("trade_ts")
+    found = near.select(*t.columns, F.col("before.mid").alias("mid_before"),
+                        F.when(closer | F.col("before").isNull(), F.col("after.mid")).otherwise(F.col("before.mid")).alias("mid_nearest"),
+                        F.when(same_day, F.col("later.mid")).alias("mid_after"))
     side = F.signum(F.col("price") - F.col("mid_before"))
     return found.withColumn("markout_bps", side * (F.col("mid_after") / F.col("mid_before") - 1) * 10000)
 

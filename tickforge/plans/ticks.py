@@ -38,11 +38,11 @@ def merge_corrections(ticks: DataFrame) -> DataFrame:
     received last (then the larger event id) wins. Events that refer to no
     trade are ignored.
     """
-    events = distinct_events(ticks, "trade_id")
-    trades = events.filter(F.col("event_type") == "new")
-    cancels = (events.filter(F.col("event_type") == "cancel").select(F.col("ref_trade_id").alias("trade_id"))
+    trades = distinct_events(ticks.filter(F.col("event_type") == "new"), "trade_id")
+    # Repeated deliveries of a cancel or a correction change nothing.
+    cancels = (ticks.filter(F.col("event_type") == "cancel").select(F.col("ref_trade_id").alias("trade_id"))
                .distinct())
-    fixes = (events.filter(F.col("event_type") == "correct").groupBy("ref_trade_id")
+    fixes = (ticks.filter(F.col("event_type") == "correct").groupBy("ref_trade_id")
              .agg(F.max_by(F.struct("price", "size"), F.struct("received_ts", "trade_id")).alias("_fix"))
              .withColumnRenamed("ref_trade_id", "trade_id"))
     live = trades.join(cancels, "trade_id", "left_anti").join(fixes, "trade_id", "left")
