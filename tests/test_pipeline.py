@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tickforge.plans import bars as bars_plan
+from tickforge.plans import bars as bars_plan, learning, model
 from tickforge.plans.model import (DIGEST_HEADER, accuracy_report, digest, fixed_split, ordered_split,
                                    with_label)
 from tickforge.plans.returns import daily_returns_from_bars
@@ -114,3 +114,22 @@ def test_accuracy_report_counts(spark):
     assert rep[0]["precision"] == pytest.approx(2 / 3) and rep[0]["accuracy"] == pytest.approx(0.6)
     only0 = {r["class"]: r for r in accuracy_report(spark.createDataFrame([(0, 0)], "target int, predicted int")).collect()}
     assert only0[1]["support"] == 0 and only0[1]["precision"] is None
+
+
+def test_folds_train_on_earlier_dates_in_no_more_partitions_than_they_fill(spark):
+    """Twelve made-up days of ten tickers, two days to a block."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        sizes = [model.stable_layout(spark.range(100), "id", rows).rdd.getNumPartitions() for rows in (100, 1_000_000, 10_000_000)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sizes == [8, 20, 40]
+    table = spark.range(120).select(
+        F.concat(F.lit("S"), F.col("id") % 10).alias("symbol"), F.expr("date_add(DATE'2020-01-01', int(id div 10))").alias("trade_date"),
+        F.col("id").alias("seq"), *[(F.col("id") % (i + 2)).cast("double").alias(f) for i, f in enumerate(model.FEATURES)],
+        (F.col("id") % 2).cast("int").alias("target"))
+    found = learning.walk_forward(table, depths=(1,), trees=(1, 2)).collect()
+    assert [(r["ts_fold"], r["trees"], r["train_rows"], r["test_rows"]) for r in found] == [
+        (k, t, 20 * k, 20) for k in range(1, 6) for t in (1, 2)]
+    assert all(0 <= r["accuracy"] <= 1 for r in found) and sum(r["best"] for r in found) == 5
